@@ -23,3 +23,21 @@ def with_labels(days: DataFrame) -> DataFrame:
         "mean_label": signed_grouped(F.col("mean_net")),
         "positive": F.col("total_net") > 0,
     })
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+def _signed_grouped_sql(x: str) -> str:
+    return f"(CASE WHEN {x} < 0 THEN '-' ELSE '+' END || format('{{:,}}', abs({x})))"
+
+
+def with_labels_sql(event_flag_cte: str) -> str:
+    return "WITH " + event_flag_cte + f"""
+, d AS (SELECT store, biz_date, any_value(weekday) AS weekday, bool_or(is_event) AS is_event,
+               CAST(sum(net) AS BIGINT) AS total_net, CAST(trunc(sum(net) / count(*)) AS BIGINT) AS mean_net
+        FROM flagged GROUP BY store, biz_date)
+SELECT store, biz_date,
+       (CASE WHEN is_event THEN '{EVENT_MARK}' ELSE '' END) || strftime(biz_date, '%m/%d') || '(' || weekday || ')'
+         AS date_label,
+       {_signed_grouped_sql('total_net')} AS total_label, {_signed_grouped_sql('mean_net')} AS mean_label,
+       total_net > 0 AS positive
+FROM d"""

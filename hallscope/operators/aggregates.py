@@ -11,9 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import weekday_label, week_of_month
+from hallscope.plans.prepare import GRADED_CTE, PREPARED_CTE
+from hallscope.sources.catalog import CATALOG_CTE
 
-WIN = F.col("net") > 0
-ONE = F.lit(1)
+
+
+def _win() -> Column:
+    """A unit-day wins when net > 0 (zero is a loss)."""
+    return F.col("net") > 0
+
+
+def _one() -> Column:
+    return F.lit(1)
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -30,7 +39,7 @@ def _trunc_mean(total: Column, n: Column) -> Column:
 def daily_totals(facts: DataFrame) -> DataFrame:
     """Per store and date: weekday, units, total net, truncated mean net and mean games."""
     day = facts.groupBy("store", "biz_date").agg(
-        F.count(ONE).alias("units"), F.sum("net").alias("total_net"), F.sum("games").alias("_games"))
+        F.count(_one()).alias("units"), F.sum("net").alias("total_net"), F.sum("games").alias("_games"))
     return day.select(
         "store", "biz_date", weekday_label("biz_date").alias("weekday"), "units", "total_net",
         _trunc_mean(F.col("total_net"), F.col("units")).alias("mean_net"),
@@ -42,12 +51,12 @@ def daily_totals(facts: DataFrame) -> DataFrame:
 def _group_stats(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Sums behind every mean and rate of a group, including those of its winners."""
     return facts.groupBy(*keys).agg(
-        F.count(ONE).alias("units"),
+        F.count(_one()).alias("units"),
         F.sum("net").alias("sum_net"),
         F.sum("games").alias("sum_games"),
-        F.count_if(WIN).alias("winners"),
-        F.sum(F.when(WIN, F.col("games"))).alias("win_sum_games"),
-        F.sum(F.when(WIN, F.col("net"))).alias("win_sum_net"),
+        F.count_if(_win()).alias("winners"),
+        F.sum(F.when(_win(), F.col("games"))).alias("win_sum_games"),
+        F.sum(F.when(_win(), F.col("net"))).alias("win_sum_net"),
     )
 
 
@@ -147,8 +156,8 @@ def model_badges(model_stats: DataFrame, min_units: int = BADGE_MIN_UNITS) -> Da
 def model_performance(facts: DataFrame, min_samples: int = 5, only_positive: bool = False) -> DataFrame:
     """Per store and model over the period: mean net, win percent (0-100), mean games, samples, total."""
     out = facts.groupBy("store", "model").agg(
-        F.count(ONE).alias("samples"), F.sum("net").alias("total_net"),
-        F.sum("games").alias("_g"), F.count_if(WIN).alias("_w"))
+        F.count(_one()).alias("samples"), F.sum("net").alias("total_net"),
+        F.sum("games").alias("_g"), F.count_if(_win()).alias("_w"))
     out = out.where(F.col("samples") >= min_samples).select(
         "store", "model",
         _ratio(F.col("total_net"), F.col("samples")).alias("mean_net"),
@@ -194,7 +203,7 @@ def page_dates(facts: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Distinct dates per store, newest first, with their 1-based page of ``size`` dates."""
     dates = facts.select("store", "biz_date").distinct()
     pos = F.row_number().over(Window.partitionBy("store").orderBy(F.desc("biz_date")))
-    n = F.count(ONE).over(Window.partitionBy("store"))
+    n = F.count(_one()).over(Window.partitionBy("store"))
     out = dates.select("store", "biz_date", pos.alias("position"), n.alias("_n"))
     return out.select("store", "biz_date", "position",
                       (F.floor((F.col("position") - 1) / size) + 1).cast("int").alias("page"),
@@ -202,15 +211,15 @@ def page_dates(facts: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 
 def selection_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("store", "biz_date").agg(F.count(ONE).alias("rows"), F.sum("net").alias("total_net"))
+    return rows.groupBy("store", "biz_date").agg(F.count(_one()).alias("rows"), F.sum("net").alias("total_net"))
 
 
 # ---------------------------------------------------------------- store-level profiles
 
 def _day_sums(facts: DataFrame) -> DataFrame:
     return facts.groupBy("store", "biz_date").agg(
-        F.count(ONE).alias("n"), F.sum("net").alias("s_net"), F.sum("games").alias("s_games"),
-        F.count_if(WIN).alias("w"))
+        F.count(_one()).alias("n"), F.sum("net").alias("s_net"), F.sum("games").alias("s_games"),
+        F.count_if(_win()).alias("w"))
 
 
 def store_ranking(facts: DataFrame) -> DataFrame:
@@ -220,7 +229,7 @@ def store_ranking(facts: DataFrame) -> DataFrame:
     fact volume.
     """
     per = _day_sums(facts).groupBy("store").agg(
-        F.count(ONE).alias("days"), F.sum("n").alias("unit_days"), F.sum("s_net").alias("total_net"),
+        F.count(_one()).alias("days"), F.sum("n").alias("unit_days"), F.sum("s_net").alias("total_net"),
         F.sum("s_games").alias("_g"), F.sum("w").alias("_w"))
     per = per.select("store", "days", "unit_days", "total_net",
                      _ratio(F.col("total_net"), F.col("unit_days")).alias("mean_net"),
@@ -236,7 +245,7 @@ def weekday_profile(facts: DataFrame) -> DataFrame:
     days = _day_sums(facts).select("*", weekday_label("biz_date").alias("weekday"),
                                    week_of_month("biz_date").alias("week_of_month"))
     out = days.groupBy("store", "weekday", "week_of_month").agg(
-        F.count(ONE).alias("days"), F.sum("n").alias("unit_days"), F.sum("s_net").alias("_s"),
+        F.count(_one()).alias("days"), F.sum("n").alias("unit_days"), F.sum("s_net").alias("_s"),
         F.sum("w").alias("_w"))
     return out.select("store", "weekday", "week_of_month", "days", "unit_days",
                       _ratio(F.col("_s"), F.col("unit_days")).alias("mean_net"),
@@ -270,7 +279,7 @@ def setting_tier_counts(graded: DataFrame) -> DataFrame:
     """Shown setting guesses and their tiers per store, date and model."""
     shown = graded.where(F.col("shown"))
     return shown.groupBy("store", "biz_date", "model").agg(
-        F.count(ONE).alias("shown"),
+        F.count(_one()).alias("shown"),
         F.count_if(F.col("tier") == "6?").alias("tier6"),
         F.count_if(F.col("tier") == "45?").alias("tier45"),
         F.count_if(F.col("tier") == "34?").alias("tier34"))
@@ -279,7 +288,7 @@ def setting_tier_counts(graded: DataFrame) -> DataFrame:
 def net_quantiles_by_model(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th/50th/90th net percentiles per model (mergeable sketch, rank error ~1/accuracy)."""
     out = facts.where(F.col("model").isNotNull()).groupBy("model").agg(
-        F.count(ONE).alias("n"),
+        F.count(_one()).alias("n"),
         F.percentile_approx("net", [0.1, 0.5, 0.9], accuracy).alias("q"))
     return out.select("model", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p90"))
@@ -289,3 +298,136 @@ def distinct_units_by_store_month(facts: DataFrame, rsd: float = 0.02) -> DataFr
     """HyperLogLog++ estimate of distinct units per store and month."""
     return facts.groupBy("store", F.trunc("biz_date", "month").alias("month")).agg(
         F.approx_count_distinct("unit_no", rsd).cast("double").alias("units_est"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DAY_SQL = """
+SELECT store, biz_date, any_value(weekday) AS weekday, count(*) AS units, CAST(sum(net) AS BIGINT) AS total_net,
+       CAST(trunc(sum(net) / count(*)) AS BIGINT) AS mean_net,
+       CAST(trunc(sum(games) / count(*)) AS BIGINT) AS mean_games
+FROM prepared GROUP BY store, biz_date"""
+
+DAILY_TOTALS_SQL = "WITH " + PREPARED_CTE + _DAY_SQL
+
+_TAILS_SQL = """
+SELECT store, biz_date, tail, avg(net) AS mean_net,
+       CAST(count(*) FILTER (WHERE net > 0) AS DOUBLE) / count(*) AS win_rate,
+       count(*) AS units, count(*) FILTER (WHERE net > 0) AS winners,
+       coalesce(avg(games) FILTER (WHERE net > 0), 0.0) AS win_mean_games,
+       coalesce(avg(net) FILTER (WHERE net > 0), 0.0) AS win_mean_net
+FROM prepared GROUP BY store, biz_date, tail"""
+
+TAIL_STATS_SQL = ("WITH " + PREPARED_CTE + ", tw AS (" + _TAILS_SQL + ")"
+                  " SELECT store, biz_date, tail, mean_net, win_rate, units, winners FROM tw")
+
+TAIL_STATS_WITH_WINNERS_SQL = "WITH " + PREPARED_CTE + _TAILS_SQL
+
+STRONG_TAIL_CTE = PREPARED_CTE + ", tw AS (" + _TAILS_SQL + """
+), strong AS (
+  SELECT store, biz_date, tail, winners, units, mean_net, win_mean_net,
+         '🔢' || tail || ' (' || winners || '/' || units || ')' AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY store, biz_date ORDER BY mean_net DESC, tail) AS rn
+        FROM tw WHERE win_rate >= 0.5 AND win_mean_games >= 4000 AND mean_net > 0)
+  WHERE rn = 1
+)"""
+
+STRONGEST_TAIL_SQL = "WITH " + STRONG_TAIL_CTE + " SELECT * FROM strong"
+
+_MODELS_SQL = """
+SELECT store, biz_date, model, avg(net) AS mean_net,
+       CAST(count(*) FILTER (WHERE net > 0) AS DOUBLE) / count(*) AS win_rate,
+       count(*) FILTER (WHERE net > 0) AS winners, avg(games) AS mean_games, count(*) AS units,
+       coalesce(avg(games) FILTER (WHERE net > 0), 0.0) AS win_mean_games
+FROM prepared GROUP BY store, biz_date, model"""
+
+MODEL_DAY_STATS_SQL = "WITH " + PREPARED_CTE + _MODELS_SQL
+
+BADGES_CTE = PREPARED_CTE + ", mds AS (" + _MODELS_SQL + """
+), badged AS (
+  SELECT *, CASE WHEN win_rate = 1 AND mean_games >= 7000 THEN '★'
+                 WHEN win_rate >= 0.66 AND mean_net >= 1500 AND mean_games >= 7000 THEN '◎'
+                 WHEN mean_games >= 7000 THEN '🌀'
+                 WHEN win_rate >= 0.5 AND win_mean_games >= 7000 THEN '○' END AS badge
+  FROM mds WHERE units >= 3
+), badges AS (
+  SELECT store, biz_date, model, badge,
+         CAST(row_number() OVER (PARTITION BY store, biz_date ORDER BY mean_net DESC, model NULLS FIRST) AS INTEGER)
+           AS rank,
+         winners, units, mean_net
+  FROM badged WHERE badge IS NOT NULL
+)"""
+
+MODEL_BADGES_SQL = "WITH " + BADGES_CTE + " SELECT * FROM badges"
+
+MODEL_PERFORMANCE_SQL = "WITH " + PREPARED_CTE + """
+SELECT store, model, avg(net) AS mean_net,
+       100.0 * count(*) FILTER (WHERE net > 0) / count(*) AS win_pct,
+       avg(games) AS mean_games, count(*) AS samples, CAST(sum(net) AS BIGINT) AS total_net
+FROM prepared GROUP BY store, model HAVING count(*) >= 5"""
+
+DATE_BOUNDS_SQL = "WITH " + PREPARED_CTE + """
+, s AS (SELECT store, min(biz_date) AS store_first, max(biz_date) AS store_last FROM prepared GROUP BY store)
+SELECT p.store, p.model, s.store_first, s.store_last, max(p.biz_date) AS model_last
+FROM prepared p JOIN s USING (store) GROUP BY p.store, p.model, s.store_first, s.store_last"""
+
+DIMENSION_VALUES_SQL = "WITH " + PREPARED_CTE + """
+, d AS (SELECT DISTINCT store, biz_date FROM prepared),
+  m AS (SELECT DISTINCT store, model FROM prepared WHERE model IS NOT NULL),
+  u AS (SELECT DISTINCT store, unit_no FROM prepared)
+SELECT store, 'date' AS kind, strftime(biz_date, '%Y-%m-%d') AS value,
+       CAST(row_number() OVER (PARTITION BY store ORDER BY biz_date DESC) AS INTEGER) AS ord FROM d
+UNION ALL
+SELECT store, 'model', model, CAST(row_number() OVER (PARTITION BY store ORDER BY model COLLATE "binary") AS INTEGER)
+FROM m
+UNION ALL
+SELECT store, 'unit', CAST(unit_no AS VARCHAR),
+       CAST(row_number() OVER (PARTITION BY store ORDER BY unit_no) AS INTEGER) FROM u"""
+
+PAGE_DATES_SQL = "WITH " + PREPARED_CTE + """
+, d AS (SELECT DISTINCT store, biz_date FROM prepared),
+  r AS (SELECT store, biz_date, row_number() OVER (PARTITION BY store ORDER BY biz_date DESC) AS position,
+               count(*) OVER (PARTITION BY store) AS n FROM d)
+SELECT store, biz_date, CAST(position AS INTEGER) AS position, CAST((position - 1) // 90 + 1 AS INTEGER) AS page,
+       CAST(greatest(1, ceil(n / 90.0)) AS INTEGER) AS pages
+FROM r"""
+
+SELECTION_SQL_TAIL = """
+SELECT store, biz_date, count(*) AS rows, CAST(sum(net) AS BIGINT) AS total_net
+FROM prepared WHERE contains(model, 'ジャグラー') GROUP BY store, biz_date"""
+
+SELECTION_TOTALS_SQL = "WITH " + PREPARED_CTE + SELECTION_SQL_TAIL
+
+STORE_RANKING_SQL = "WITH " + PREPARED_CTE + """
+, s AS (SELECT store, count(DISTINCT biz_date) AS days, count(*) AS unit_days, CAST(sum(net) AS BIGINT) AS total_net,
+               avg(net) AS mean_net, CAST(count(*) FILTER (WHERE net > 0) AS DOUBLE) / count(*) AS win_rate,
+               avg(games) AS mean_games
+        FROM prepared GROUP BY store)
+SELECT store, CAST(row_number() OVER (ORDER BY mean_net DESC, store) AS INTEGER) AS rank, days, unit_days,
+       total_net, mean_net, win_rate, mean_games
+FROM s"""
+
+WEEKDAY_PROFILE_SQL = "WITH " + PREPARED_CTE + """
+SELECT store, weekday, week_of_month, count(DISTINCT biz_date) AS days, count(*) AS unit_days, avg(net) AS mean_net,
+       CAST(count(*) FILTER (WHERE net > 0) AS DOUBLE) / count(*) AS win_rate
+FROM prepared GROUP BY store, weekday, week_of_month"""
+
+EVENT_FLAG_CTE = PREPARED_CTE + ", " + CATALOG_CTE + """
+, flagged AS (
+  SELECT p.*, coalesce(contains(c.event_text, CAST(day(p.biz_date) AS VARCHAR)), false) AS is_event
+  FROM prepared p LEFT JOIN catalog c USING (store)
+)"""
+
+EVENT_DAY_LIFT_SQL = "WITH " + EVENT_FLAG_CTE + """
+SELECT store, count(DISTINCT biz_date) FILTER (WHERE is_event) AS event_days,
+       count(DISTINCT biz_date) FILTER (WHERE NOT is_event) AS other_days,
+       avg(net) FILTER (WHERE is_event) AS event_mean_net, avg(net) FILTER (WHERE NOT is_event) AS other_mean_net,
+       avg(net) FILTER (WHERE is_event) - avg(net) FILTER (WHERE NOT is_event) AS lift
+FROM flagged GROUP BY store"""
+
+FLAG_EVENT_DAYS_SQL = "WITH " + EVENT_FLAG_CTE + " SELECT DISTINCT store, biz_date, is_event FROM flagged"
+
+SETTING_TIER_COUNTS_SQL = "WITH " + GRADED_CTE + """
+SELECT store, biz_date, model, count(*) AS shown, count(*) FILTER (WHERE tier = '6?') AS tier6,
+       count(*) FILTER (WHERE tier = '45?') AS tier45, count(*) FILTER (WHERE tier = '34?') AS tier34
+FROM tiered WHERE shown GROUP BY store, biz_date, model"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hallscope.functions.odds import floor_odds
 from hallscope.operators.joins import join_null_safe
+from hallscope.plans.prepare import GRADED_CTE, PREPARED_CTE
 
 HISTORY_DAYS = 7
 RECENT_DAYS = 3
@@ -66,3 +67,37 @@ def unit_history(graded: DataFrame) -> DataFrame:
         (F.col("days_ago") < RECENT_DAYS).alias("in_last_3d"),
         "net", "games", "bb", "rb", floor_odds("games", F.col("bb") + F.col("rb")).alias("total_odds_floor"),
         "grape_odds", "shown", "tier", "sum3", "sum7")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_WINDOW_CTE = """
+, anchors AS (SELECT store, model, max(biz_date) AS anchor FROM prepared GROUP BY store, model),
+  recent AS (SELECT p.*, CAST(a.anchor - p.biz_date AS INTEGER) AS days_ago
+             FROM prepared p JOIN anchors a ON p.store = a.store AND p.model IS NOT DISTINCT FROM a.model
+             WHERE p.biz_date BETWEEN a.anchor - INTERVAL 6 DAY AND a.anchor),
+  sums AS (SELECT store, model, unit_no, CAST(coalesce(sum(net) FILTER (WHERE days_ago <= 2), 0) AS BIGINT) AS sum3,
+                  CAST(sum(net) AS BIGINT) AS sum7
+           FROM recent GROUP BY store, model, unit_no)"""
+
+TRAILING_TOTALS_SQL = "WITH " + PREPARED_CTE + _WINDOW_CTE + " SELECT * FROM sums"
+
+HISTORY_MATRIX_SQL = "WITH " + PREPARED_CTE + _WINDOW_CTE + """
+, units AS (SELECT DISTINCT store, model, unit_no FROM recent),
+  dates AS (SELECT DISTINCT store, model, biz_date FROM recent)
+SELECT u.store, u.model, u.unit_no, d.biz_date, coalesce(printf('%+d %dG', r.net, r.games), '-') AS cell
+FROM units u JOIN dates d ON u.store = d.store AND u.model IS NOT DISTINCT FROM d.model
+LEFT JOIN recent r ON r.store = u.store AND r.model IS NOT DISTINCT FROM u.model AND r.unit_no = u.unit_no
+                  AND r.biz_date = d.biz_date"""
+
+UNIT_HISTORY_SQL = "WITH " + GRADED_CTE.replace("prepared p LEFT JOIN spec_map", "prepared p LEFT JOIN spec_map") + """
+, anchors AS (SELECT store, model, max(biz_date) AS anchor FROM tiered GROUP BY store, model),
+  recent AS (SELECT p.*, CAST(a.anchor - p.biz_date AS INTEGER) AS days_ago
+             FROM tiered p JOIN anchors a ON p.store = a.store AND p.model IS NOT DISTINCT FROM a.model
+             WHERE p.biz_date BETWEEN a.anchor - INTERVAL 6 DAY AND a.anchor),
+  sums AS (SELECT store, model, unit_no, CAST(coalesce(sum(net) FILTER (WHERE days_ago <= 2), 0) AS BIGINT) AS sum3,
+                  CAST(sum(net) AS BIGINT) AS sum7
+           FROM recent GROUP BY store, model, unit_no)
+SELECT r.store, r.model, r.unit_no, r.biz_date, r.days_ago, r.days_ago <= 2 AS in_last_3d, r.net, r.games, r.bb, r.rb,
+       CASE WHEN r.bb + r.rb > 0 THEN CAST(r.games // (r.bb + r.rb) AS BIGINT) END AS total_odds_floor,
+       r.grape_odds, r.shown, r.tier, s.sum3, s.sum7
+FROM recent r JOIN sums s ON r.store = s.store AND r.model IS NOT DISTINCT FROM s.model AND r.unit_no = s.unit_no"""

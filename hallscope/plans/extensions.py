@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hallscope.plans.prepare import PREPARED_CTE
+from hallscope.sources.daily_lines import FACTS_CTE
+
 # Coverage gate defaults: a day passes when it shows at least this share of the
 # distinct units seen in the preceding look-back window.
 MIN_COVERAGE = 0.8
@@ -89,3 +92,35 @@ def next_day_scores(facts: DataFrame, as_of: dt.date | str) -> DataFrame:
     out = latest.join(rates, ["store", *mix], "left")
     return out.select("store", "unit_no", "last_date", *mix, "score",
                       F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The coverage gate by brute force: a range self-join of each store-day to the
+# distinct units of its preceding 30 days.
+COVERAGE_GATE_SQL = "WITH " + FACTS_CTE + """
+, u AS (SELECT DISTINCT store, biz_date, unit_no FROM facts WHERE unit_no > 0),
+  d AS (SELECT store, biz_date, count(*) AS units FROM u GROUP BY store, biz_date),
+  p AS (SELECT d.store, d.biz_date, count(DISTINCT u.unit_no) AS prior_units
+        FROM d JOIN u ON u.store = d.store AND u.biz_date BETWEEN d.biz_date - INTERVAL 30 DAY
+                                                      AND d.biz_date - INTERVAL 1 DAY
+        GROUP BY d.store, d.biz_date)
+SELECT d.store, d.biz_date, d.units, coalesce(p.prior_units, 0) AS prior_units,
+       CASE WHEN p.prior_units > 0 THEN CAST(d.units AS DOUBLE) / p.prior_units END AS ratio,
+       (p.prior_units IS NULL OR p.prior_units = 0 OR CAST(d.units AS DOUBLE) / p.prior_units >= 0.8) AS passed
+FROM d LEFT JOIN p USING (store, biz_date)"""
+
+NEXT_DAY_SCORES_SQL = "WITH " + PREPARED_CTE + """
+, past AS (SELECT * FROM prepared WHERE biz_date <= DATE '2025-01-31'),
+  f AS (SELECT store, unit_no, biz_date, (games >= 3000 AND net >= 1000) AS hold, net < 0 AS rebound,
+               max(CASE WHEN games >= 3000 AND net >= 1000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY store, unit_no ORDER BY biz_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 0
+                 AS rotation,
+               lead(games >= 3000 AND net >= 1000) OVER (PARTITION BY store, unit_no ORDER BY biz_date) AS next_hit,
+               row_number() OVER (PARTITION BY store, unit_no ORDER BY biz_date DESC) AS from_end
+        FROM past),
+  rates AS (SELECT store, hold, rebound, rotation, avg(CASE WHEN next_hit THEN 1.0 ELSE 0.0 END) AS score,
+                   count(*) AS samples
+            FROM f WHERE next_hit IS NOT NULL GROUP BY store, hold, rebound, rotation)
+SELECT f.store, f.unit_no, f.biz_date AS last_date, f.hold, f.rebound, f.rotation, r.score,
+       coalesce(r.samples, 0) AS samples
+FROM f LEFT JOIN rates r USING (store, hold, rebound, rotation) WHERE f.from_end = 1"""

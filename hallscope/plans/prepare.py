@@ -14,7 +14,7 @@ from hallscope.functions.grape import SETTING_GUESS_KEYWORD, SPEC_FIELDS, grape_
 from hallscope.functions.odds import exact_odds
 from hallscope.operators.keywords import (any_match_expr, bounded_rows, first_match_expr,
                                           first_match_join)
-from hallscope.sources.daily_lines import ingest_daily_csv
+from hallscope.sources.daily_lines import FACTS_CTE, ingest_daily_csv
 
 # Group given to a model that no rule matches.
 DEFAULT_MAKER = "その他"
@@ -106,3 +106,92 @@ def prepare_facts(lines: DataFrame, maker_rules: DataFrame, previous: bool = Tru
 def win() -> Column:
     """A unit-day wins when it paid out more than it took (zero is a loss)."""
     return F.col("net") > 0
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+PREPARED_CTE = FACTS_CTE + """
+, maker_map AS (
+  SELECT m.model, arg_min(r.maker, r.priority) AS maker
+  FROM (SELECT DISTINCT model FROM facts WHERE model IS NOT NULL) m
+  JOIN maker_rules r ON contains(m.model, r.keyword)
+  GROUP BY m.model
+), prepared AS (
+  SELECT f.*,
+         ['月','火','水','木','金','土','日'][isodow(f.biz_date)] AS weekday,
+         CAST((day(f.biz_date) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
+         CASE WHEN f.rb > 0 THEN CAST(f.games AS DOUBLE) / f.rb ELSE 9999.0 END AS reg_odds,
+         coalesce(mm.maker, 'その他') AS maker,
+         right(CAST(f.unit_no AS VARCHAR), 1) AS tail,
+         lag(f.net) OVER w AS prev_net, lag(f.games) OVER w AS prev_games,
+         f.net - lag(f.net) OVER w AS delta_net
+  FROM facts f LEFT JOIN maker_map mm ON f.model = mm.model
+  WINDOW w AS (PARTITION BY f.store, f.unit_no ORDER BY f.biz_date)
+)"""
+
+GRADED_CTE = PREPARED_CTE + """
+, spec_rank AS (
+  SELECT m.model, s.*, row_number() OVER (PARTITION BY m.model ORDER BY s.priority) AS rn
+  FROM (SELECT DISTINCT model FROM facts WHERE model IS NOT NULL) m
+  JOIN payout_specs s ON contains(m.model, s.keyword)
+), spec_map AS (SELECT * FROM spec_rank WHERE rn = 1
+), medals AS (
+  SELECT p.*, s.model IS NOT NULL AS has_spec, s.grape_pay,
+         (p.net - (p.bb * s.bb_pay + p.rb * s.rb_pay))
+           - (CAST(p.games AS DOUBLE) / s.cherry_odds) * s.cherry_pay
+           + (p.games * 3 - (CAST(p.games AS DOUBLE) / s.replay_odds) * 3) AS grape_medals,
+         (contains(p.model, 'ジャグラー')
+          OR EXISTS (SELECT 1 FROM payout_specs k WHERE contains(p.model, k.keyword))) AS guess_eligible
+  FROM prepared p LEFT JOIN spec_map s ON p.model = s.model
+), graded0 AS (
+  SELECT *, CASE WHEN has_spec AND games >= 500 AND grape_medals > 0
+                 THEN CAST(games AS DOUBLE) / (grape_medals / grape_pay) ELSE 0.0 END AS grape_odds
+  FROM medals
+), graded AS (
+  SELECT *, coalesce(guess_eligible, false) AND games > 500 AND grape_odds BETWEEN 3.5 AND 9.0 AS shown
+  FROM graded0
+), tiered AS (
+  SELECT *, CASE WHEN NOT shown THEN NULL
+                 WHEN reg_odds <= 255 AND grape_odds <= 5.8 THEN '6?'
+                 WHEN reg_odds <= 280 AND grape_odds <= 6.0 THEN '45?'
+                 WHEN reg_odds <= 320 AND grape_odds <= 6.2 THEN '34?' END AS tier
+  FROM graded
+)"""
+
+PREPARE_FACTS_SQL = "WITH " + PREPARED_CTE + """
+SELECT store, biz_date, model, unit_no, net, games, bb, rb, weekday, week_of_month, reg_odds, maker, tail,
+       prev_net, prev_games, delta_net
+FROM prepared"""
+
+CLASSIFY_MAKER_SQL = "WITH " + PREPARED_CTE + """
+SELECT m.model, coalesce(mm.maker, 'その他') AS maker
+FROM (SELECT DISTINCT model FROM facts WHERE model IS NOT NULL) m LEFT JOIN maker_map mm USING (model)"""
+
+ATTACH_SPECS_SQL = "WITH " + GRADED_CTE + """
+SELECT model, priority AS spec_priority, bb_pay, rb_pay, grape_pay, cherry_pay, replay_odds, cherry_odds
+FROM spec_map"""
+
+WITH_GRAPE_ODDS_SQL = "WITH " + GRADED_CTE + " SELECT store, biz_date, unit_no, grape_odds FROM tiered"
+
+WITH_SETTING_TIER_SQL = "WITH " + GRADED_CTE + """
+SELECT store, biz_date, unit_no, grape_odds, shown, tier FROM tiered"""
+
+WITH_PREVIOUS_SQL = "WITH " + PREPARED_CTE + """
+SELECT store, biz_date, unit_no, prev_net, prev_games, delta_net FROM prepared"""
+
+WITH_CALENDAR_SQL = "WITH " + PREPARED_CTE + " SELECT store, biz_date, unit_no, weekday, week_of_month FROM prepared"
+
+WITH_TAIL_SQL = "WITH " + PREPARED_CTE + " SELECT store, biz_date, unit_no, tail FROM prepared"
+
+WITH_ODDS_SQL = "WITH " + PREPARED_CTE + """
+SELECT store, biz_date, unit_no,
+  CASE WHEN bb > 0 THEN CAST(games AS DOUBLE) / bb ELSE 9999.0 END AS big_odds,
+  CASE WHEN rb > 0 THEN CAST(games AS DOUBLE) / rb ELSE 9999.0 END AS reg_odds,
+  CASE WHEN bb + rb > 0 THEN CAST(games AS DOUBLE) / (bb + rb) ELSE 9999.0 END AS total_odds,
+  CASE WHEN bb > 0 THEN CAST(printf('%.1f', CAST(games AS DOUBLE) / bb) AS DOUBLE) ELSE 9999.0 END AS big_odds_1d,
+  CASE WHEN rb > 0 THEN CAST(printf('%.1f', CAST(games AS DOUBLE) / rb) AS DOUBLE) ELSE 9999.0 END AS reg_odds_1d,
+  CASE WHEN bb + rb > 0 THEN CAST(printf('%.1f', CAST(games AS DOUBLE) / (bb + rb)) AS DOUBLE) ELSE 9999.0 END
+    AS total_odds_1d,
+  CASE WHEN bb > 0 THEN CAST(floor(games / bb) AS BIGINT) END AS big_floor,
+  CASE WHEN rb > 0 THEN CAST(floor(games / rb) AS BIGINT) END AS reg_floor,
+  CASE WHEN bb + rb > 0 THEN CAST(floor(games / (bb + rb)) AS BIGINT) END AS total_floor
+FROM prepared"""

@@ -29,3 +29,27 @@ def parse_hall_catalog(lines: DataFrame) -> DataFrame:
         F.coalesce(strip_unicode(F.try_element_at("p", F.lit(3))), F.lit("")).alias("event_text"))
     latest = fields.groupBy("store").agg(F.max(F.struct("line_no", "url", "event_text")).alias("k"))
     return latest.select("store", "k.url", "k.event_text")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# RE2's \s is ASCII only, so the Unicode white space is listed explicitly.
+_SPACE_SQL = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g')"
+
+
+CATALOG_CTE = f"""
+cat_lines AS (SELECT line_no, {strip_sql('line')} AS t FROM hall_catalog
+), cat_parts AS (SELECT line_no, string_split(t, '|') AS p FROM cat_lines WHERE t <> '' AND NOT starts_with(t, '#')
+), cat_fields AS (
+  SELECT line_no, {strip_sql('p[1]')} AS store, {strip_sql('p[2]')} AS url,
+         CASE WHEN len(p) >= 3 THEN {strip_sql('p[3]')} ELSE '' END AS event_text
+  FROM cat_parts WHERE len(p) >= 2
+), catalog AS (
+  SELECT store, arg_max(url, line_no) AS url, arg_max(event_text, line_no) AS event_text
+  FROM cat_fields GROUP BY store
+)"""
+
+PARSE_HALL_CATALOG_SQL = "WITH " + CATALOG_CTE + " SELECT store, url, event_text FROM catalog"

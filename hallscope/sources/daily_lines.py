@@ -128,3 +128,60 @@ def late_file_audit(lines: DataFrame) -> DataFrame:
     return files.groupBy("store").agg(
         F.count(F.lit(1)).alias("files"), F.count_if(late).alias("late_files"),
         F.max(delay).cast("int").alias("max_delay_days"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same rules in SQL over the raw tables, used by the tests as an independent
+# statement of what the Spark plans compute.
+
+def _clean(col: str) -> str:
+    from hallscope.functions.numbers import clean_number_sql
+    return clean_number_sql(col)
+
+
+FACTS_CTE = f"""
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.csv')
+                 THEN CAST(try_strptime(left(file_name, 10), '%Y-%m-%d') AS DATE) END AS biz_date
+  FROM unit_rows
+), valid AS (
+  SELECT * FROM dated WHERE biz_date IS NOT NULL
+), shadow AS (
+  SELECT store, bool_or(folder = 'public_data') AS has_public FROM valid GROUP BY store
+), chosen AS (
+  SELECT v.* FROM valid v JOIN shadow s USING (store)
+  WHERE v.folder = CASE WHEN s.has_public THEN 'public_data' ELSE 'root' END
+), cleaned AS (
+  SELECT store, biz_date, model,
+         {_clean('unit_raw')} AS unit_no, {_clean('net_raw')} AS net, {_clean('games_raw')} AS games,
+         {_clean('bb_raw')} AS bb, {_clean('rb_raw')} AS rb, {_clean('combined_raw')} AS combined,
+         combined_raw,
+         (bb_raw IS NOT NULL AND rb_raw IS NOT NULL AND bb_raw <> '-' AND rb_raw <> '-') AS has_bonus_data,
+         row_ord
+  FROM chosen
+), facts AS (
+  SELECT store, biz_date, model, unit_no, net, games, bb, rb, combined, combined_raw, has_bonus_data, row_ord
+  FROM (SELECT *, row_number() OVER (PARTITION BY store, biz_date, unit_no ORDER BY row_ord DESC) AS rn
+        FROM cleaned)
+  WHERE rn = 1
+)"""
+
+INGEST_DAILY_CSV_SQL = "WITH " + FACTS_CTE + """
+SELECT store, biz_date, model, unit_no, net, games, bb, rb, combined, combined_raw, has_bonus_data, row_ord
+FROM facts"""
+
+CLEAN_NUMBERS_SQL = f"""
+SELECT row_ord, {_clean('unit_raw')} AS unit_no, {_clean('net_raw')} AS net, {_clean('games_raw')} AS games,
+       {_clean('bb_raw')} AS bb, {_clean('rb_raw')} AS rb, {_clean('combined_raw')} AS combined
+FROM unit_rows"""
+
+DEDUP_UNIT_DAYS_SQL = "WITH " + FACTS_CTE + """
+SELECT max(row_ord) AS row_ord, store, biz_date, unit_raw FROM chosen GROUP BY store, biz_date, unit_raw"""
+
+LATE_FILE_AUDIT_SQL = "WITH " + FACTS_CTE + """
+, files AS (SELECT store, folder, file_name, biz_date, max(written_at) AS written_at
+            FROM valid GROUP BY store, folder, file_name, biz_date)
+SELECT store, count(*) AS files,
+       count(*) FILTER (WHERE written_at >= CAST(biz_date + INTERVAL 2 DAY AS TIMESTAMP)) AS late_files,
+       CAST(max(CAST(written_at AS DATE) - biz_date) AS INTEGER) AS max_delay_days
+FROM files GROUP BY store"""
