@@ -18,9 +18,10 @@ from hallscope.functions.calendar import with_calendar
 from hallscope.functions.odds import with_odds as add_odds
 from hallscope.operators import aggregates as agg
 from hallscope.operators import filters, history, search, windows
+from hallscope.operators import pages as pg
 from hallscope.plans import daily_report as report
-from hallscope.plans import extensions, prepare
-from hallscope.session import fresh_dir
+from hallscope.plans import crawl, extensions, prepare
+from hallscope.session import fresh_dir, materialize
 from hallscope.sources import catalog as catalog_src
 from hallscope.sources import daily_lines, memos as memo_src
 from hallscope.sources.tables import read_table
@@ -366,3 +367,121 @@ def write_daily_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each store-day as one headed CSV with BOM into a new target; report what was written."""
     from hallscope.sources.sinks import write_daily_files
     return write_daily_files(facts(spark, data_dir), fresh_dir(spark, "daily"))
+
+
+# ------------------------------------------------------------------ result-site pages
+
+CRAWL_START = dt.date(2025, 1, 1)
+CRAWL_END = dt.date(2025, 2, 27)
+CRAWL_YEAR = 2025
+
+
+def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crawl_pages")
+
+
+def _parsed(spark: SparkSession, data_dir: str, shared: bool = False):
+    """(usable pages without html, parsed elements); ``shared`` materializes the parse once."""
+    usable = pg.usable_pages(crawl_pages(spark, data_dir))
+    elements = pg.page_elements(usable)
+    if shared:
+        elements = materialize(elements, "page-elements")
+    return usable.drop("html"), elements
+
+
+def usable_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.usable_pages(crawl_pages(spark, data_dir), with_html=False)
+
+
+def filter_time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.filter_time_of_day(crawl_pages(spark, data_dir)).select("page_id", "url", "fetched_at")
+
+
+def dated_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.dated_links(_parsed(spark, data_dir)[1])
+
+
+def page_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable, elements = _parsed(spark, data_dir)
+    return pg.page_chain(hall_catalog(spark, data_dir), usable, elements)
+
+
+def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable, elements = _parsed(spark, data_dir, shared=True)
+    chain = pg.page_chain(hall_catalog(spark, data_dir), usable, elements)
+    return pg.infer_link_years(chain, pg.dated_links(elements), CRAWL_YEAR)
+
+
+def infer_link_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dated(spark, data_dir)
+
+
+def select_report_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
+
+
+def with_report_url_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    selected = pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
+    return pg.with_report_url(selected).select("store", "link_date", "report_url")
+
+
+def pending_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    selected = pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
+    return crawl.pending_days(selected, facts(spark, data_dir))
+
+
+def unit_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.unit_table_rows(_parsed(spark, data_dir)[1]).select("url", "row_pos", "headers", "cells")
+
+
+def model_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.model_links(pg.unit_table_rows(_parsed(spark, data_dir)[1]))
+
+
+def bonus_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.bonus_table(_parsed(spark, data_dir)[1])
+
+
+def detail_target_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    links = pg.model_links(pg.unit_table_rows(_parsed(spark, data_dir)[1]))
+    return crawl.detail_target_links(links, read_table(spark, data_dir, "detail_targets"))
+
+
+def _merged_bonus(spark: SparkSession, data_dir: str, elements: DataFrame) -> DataFrame:
+    links = pg.model_links(pg.unit_table_rows(elements))
+    targets = crawl.detail_target_links(links, read_table(spark, data_dir, "detail_targets"))
+    return crawl.merge_bonus(targets, pg.bonus_table(elements))
+
+
+def merge_bonus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    elements = _parsed(spark, data_dir, shared=True)[1]
+    return _merged_bonus(spark, data_dir, elements)
+
+
+def attach_bonus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    elements = _parsed(spark, data_dir, shared=True)[1]
+    out = crawl.attach_bonus(pg.unit_table_rows(elements), _merged_bonus(spark, data_dir, elements))
+    return out.select("url", "row_pos", "unit_cell", "bb", "rb", "combined_raw")
+
+
+def _ingest_pages(spark: SparkSession, data_dir: str):
+    rows = crawl.ingest_pages(crawl_pages(spark, data_dir), hall_catalog(spark, data_dir),
+                              read_table(spark, data_dir, "detail_targets"), facts(spark, data_dir),
+                              CRAWL_START, CRAWL_END, CRAWL_YEAR)
+    return rows
+
+
+def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows for pending store-days, written as new daily files (never overwriting) with the run's tally."""
+    from hallscope.sources.sinks import write_daily_lines
+    out = fresh_dir(spark, "ingest-pages")
+    rows = materialize(_ingest_pages(spark, data_dir), "ingested-rows")
+    write_daily_lines(rows, f"{out}/daily")
+    selected = pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
+    crawl.ingest_summary(selected, rows, facts(spark, data_dir)).write.parquet(f"{out}/summary")
+    return rows
+
+
+def ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    selected = pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
+    return crawl.ingest_summary(selected, _ingest_pages(spark, data_dir), facts(spark, data_dir))

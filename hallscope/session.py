@@ -61,3 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    Used where several branches of one job read the same expensive result (parsed
+    pages): they then share one computation, and the lineage is cut so a lost
+    executor does not recompute the parse.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
