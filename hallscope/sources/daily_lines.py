@@ -84,7 +84,11 @@ def ingest_daily_csv(lines: DataFrame, cluster_by_unit: bool = False) -> DataFra
     de-duplication so that a following per-unit window reuses the same
     partitioning instead of shuffling the facts a second time.
     """
-    chosen = chosen_lines(lines)
+    return clean_and_keep_last(chosen_lines(lines), cluster_by_unit)
+
+
+def clean_and_keep_last(chosen: DataFrame, cluster_by_unit: bool = False) -> DataFrame:
+    """Parse the numbers of already chosen, dated lines and keep the last line per unit number."""
     cleaned = chosen.select(
         "store", "biz_date", "model",
         *[clean_number(src).alias(dst) for dst, src in NUMBER_COLUMNS.items()],
