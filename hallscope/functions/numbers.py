@@ -11,8 +11,6 @@ NEGATIVE_MARKS = "▲▼－−‐-"
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
 
-# A decimal number as Python's float() accepts it once signs are gone: "12", "12.", "12.5", ".5".
-_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _NEGATIVE_CLASS = "[▲▼－−‐\\-]"
 
 
@@ -22,15 +20,14 @@ def clean_number(col: Column | str) -> Column:
     Null gives 0.  Full-width digits become ASCII digits; the value is negative if
     any negative mark occurs anywhere; only ASCII digits and dots are kept; an
     empty or malformed rest (``1.2.3``, ``-``, ``nan``) gives 0; otherwise the
-    value is truncated toward zero.
+    value is truncated toward zero.  What is left after keeping digits and dots
+    is a valid decimal exactly when it casts to double ("12", "12.", ".5").
     """
     text = F.translate(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")),
                        FULL_WIDTH_DIGITS, ASCII_DIGITS)
-    negative = text.rlike(_NEGATIVE_CLASS)
-    kept = F.regexp_replace(text, r"[^0-9.]", "")
-    magnitude = kept.try_cast("double").try_cast("bigint")
-    value = F.when(kept.rlike(_DECIMAL), F.when(negative, -magnitude).otherwise(magnitude))
-    return F.coalesce(value, F.lit(0).cast("bigint"))
+    magnitude = F.regexp_replace(text, r"[^0-9.]", "").try_cast("double")
+    signed = F.when(text.rlike(_NEGATIVE_CLASS), -magnitude).otherwise(magnitude)
+    return F.coalesce(signed.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def clean_number_sql(col: str) -> str:

@@ -24,7 +24,7 @@ from hallscope.plans import crawl, extensions, prepare
 from hallscope.session import fresh_dir, materialize
 from hallscope.sources import catalog as catalog_src
 from hallscope.sources import daily_lines, memos as memo_src
-from hallscope.sources.tables import read_table
+from hallscope.sources.tables import read_table, spread
 
 # Default parameters of the stock reports (the dashboard's defaults).
 RANGE_START = dt.date(2024, 12, 1)
@@ -44,7 +44,7 @@ FILTER_COLUMNS = ["store", "biz_date", "unit_no", "model", "net", "games"]
 # ------------------------------------------------------------------ inputs
 
 def unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "unit_rows")
+    return spread(read_table(spark, data_dir, "unit_rows"), "row_ord")
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions.odds import floor_odds
-from hallscope.operators.joins import join_null_safe
+from hallscope.operators.joins import bounded_broadcast, join_null_safe
 from hallscope.plans.prepare import GRADED_CTE, PREPARED_CTE
 
 HISTORY_DAYS = 7
@@ -18,11 +18,11 @@ ABSENT_CELL = "-"
 def model_window(facts: DataFrame) -> DataFrame:
     """Facts of each (store, model) within [anchor - 6, anchor], anchor = the model's latest date there.
 
-    The anchors are one row per store and model; adaptive execution broadcasts
-    them, so the facts are filtered in place without a shuffle.
+    The anchors are one row per store and model, broadcast after a size check, so
+    the facts are filtered in place without a shuffle.
     """
     anchors = facts.groupBy("store", "model").agg(F.max("biz_date").alias("anchor"))
-    joined = join_null_safe(facts, anchors, ["store", "model"])
+    joined = join_null_safe(facts, bounded_broadcast(anchors), ["store", "model"])
     days_ago = F.datediff("anchor", "biz_date")
     return (joined.withColumn("days_ago", days_ago.cast("int"))
             .where(F.col("days_ago").between(0, HISTORY_DAYS - 1)))

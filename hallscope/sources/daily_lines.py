@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallscope.functions.numbers import clean_number
+from hallscope.operators.joins import bounded_broadcast
 
 PUBLIC_FOLDER = "public_data"
 ROOT_FOLDER = "root"
@@ -27,9 +28,16 @@ NUMBER_COLUMNS = {"unit_no": "unit_raw", "net": "net_raw", "games": "games_raw",
 
 
 def file_date(file_name: str = "file_name"):
-    """Business date from a file name ``YYYY-MM-DD.csv``; null for any other name or an impossible date."""
+    """Business date from a file name ``YYYY-MM-DD.csv``; null for any other name or an impossible date.
+
+    Checked with integer arithmetic rather than date parsing, as it runs on every line.
+    """
     name = F.col(file_name)
-    return F.when(name.rlike(VALID_FILE_NAME), F.try_to_date(F.substring(name, 1, 10), "yyyy-MM-dd"))
+    y, m, d = (F.substring(name, 1, 4).try_cast("int"), F.substring(name, 6, 2).try_cast("int"),
+               F.substring(name, 9, 2).try_cast("int"))
+    first = F.make_date(y, F.when(m.between(1, 12), m).otherwise(F.lit(1)), F.lit(1))
+    ok = name.rlike(VALID_FILE_NAME) & m.between(1, 12) & (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(ok, F.date_add(first, d - 1))
 
 
 def with_file_date(lines: DataFrame) -> DataFrame:
@@ -45,15 +53,14 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 def chosen_lines(lines: DataFrame) -> DataFrame:
     """Lines of valid daily files, with a store's public_data copy shadowing its root folder.
 
-    The per-store decision is a tiny aggregate joined back on ``store``; adaptive
-    execution broadcasts it once its real size is known, and otherwise splits a
-    hot store with the skew-join rule.
+    The per-store decision is a tiny aggregate (one row per hall) broadcast back
+    to the lines after a size check, so the lines are never shuffled for it.
     """
     dated = with_file_date(lines).where(F.col("biz_date").isNotNull())
     per_store = dated.groupBy("store").agg(
         F.max((F.col("folder") == PUBLIC_FOLDER).cast("int")).alias("_has_public"))
     use = F.when(F.col("_has_public") == 1, F.lit(PUBLIC_FOLDER)).otherwise(F.lit(ROOT_FOLDER))
-    return dated.join(per_store, "store").where(F.col("folder") == use).drop("_has_public")
+    return dated.join(bounded_broadcast(per_store), "store").where(F.col("folder") == use).drop("_has_public")
 
 
 def clean_numbers(lines: DataFrame) -> DataFrame:

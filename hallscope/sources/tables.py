@@ -12,3 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread an input that has fewer splits than the cluster has cores.
+
+    A small table stored as one file is read by one task, and the per-line
+    parsing that follows would run on one core.  Large inputs have many splits
+    already and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
