@@ -377,7 +377,7 @@ CRAWL_YEAR = 2025
 
 
 def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawl_pages")
+    return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
 
 
 def _parsed(spark: SparkSession, data_dir: str, shared: bool = False):
@@ -465,23 +465,24 @@ def attach_bonus_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_pages(spark: SparkSession, data_dir: str):
-    rows = crawl.ingest_pages(crawl_pages(spark, data_dir), hall_catalog(spark, data_dir),
-                              read_table(spark, data_dir, "detail_targets"), facts(spark, data_dir),
-                              CRAWL_START, CRAWL_END, CRAWL_YEAR)
-    return rows
+    """(selected links, produced rows), both materialized, from one parse of the pages."""
+    usable, elements = _parsed(spark, data_dir, shared=True)
+    selected, rows = crawl.ingest_pages(usable, elements, hall_catalog(spark, data_dir),
+                                        read_table(spark, data_dir, "detail_targets"), facts(spark, data_dir),
+                                        CRAWL_START, CRAWL_END, CRAWL_YEAR)
+    return materialize(selected, "selected-links"), materialize(rows, "ingested-rows")
 
 
 def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows for pending store-days, written as new daily files (never overwriting) with the run's tally."""
     from hallscope.sources.sinks import write_daily_lines
     out = fresh_dir(spark, "ingest-pages")
-    rows = materialize(_ingest_pages(spark, data_dir), "ingested-rows")
+    selected, rows = _ingest_pages(spark, data_dir)
     write_daily_lines(rows, f"{out}/daily")
-    selected = pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
     crawl.ingest_summary(selected, rows, facts(spark, data_dir)).write.parquet(f"{out}/summary")
     return rows
 
 
 def ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    selected = pg.select_report_links(_dated(spark, data_dir), CRAWL_START, CRAWL_END)
-    return crawl.ingest_summary(selected, _ingest_pages(spark, data_dir), facts(spark, data_dir))
+    selected, rows = _ingest_pages(spark, data_dir)
+    return crawl.ingest_summary(selected, rows, facts(spark, data_dir))

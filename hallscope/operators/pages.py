@@ -26,6 +26,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hallscope.operators.joins import bounded_broadcast
+from hallscope.session import materialize
+
 # The parser runs in Python workers.  Shipping this module's code by value means
 # executors need only the standard library and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -152,15 +155,19 @@ def page_elements(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fetched pages
 
 def usable_pages(crawl: DataFrame, with_html: bool = True) -> DataFrame:
-    """One usable fetch per URL: status 200, no block marker; the latest fetch wins (ties: greatest id)."""
+    """One usable fetch per URL: status 200, no block marker; the latest fetch wins (ties: greatest id).
+
+    The winner is chosen on fixed-width columns only (a hash aggregate); page
+    bodies are then fetched by id, so HTML never passes through a sort.
+    """
     html = F.col("html")
     ok = (F.col("status") == 200) & html.isNotNull()
     for marker in BLOCK_MARKERS:
         ok = ok & ~html.contains(marker)
-    payload = ["fetched_at", "page_id", "store"] + (["html"] if with_html else [])
-    best = crawl.where(ok).groupBy("url").agg(F.max(F.struct(*payload)).alias("p"))
-    return best.select("url", *[F.col(f"p.{c}").alias(c) for c in ["page_id", "store", "fetched_at"]],
-                       *([F.col("p.html").alias("html")] if with_html else []))
+    best = crawl.where(ok).groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("p"))
+    winners = best.select("url", F.col("p.page_id").alias("page_id"))
+    cols = ["page_id", "store", "fetched_at"] + (["html"] if with_html else [])
+    return crawl.select(*cols).join(bounded_broadcast(winners), "page_id").select("url", *cols)
 
 
 # ---------------------------------------------------------------- anchors and index pages
@@ -202,22 +209,27 @@ def page_chain(catalog: DataFrame, usable: DataFrame, elements: DataFrame,
     A bounded recursive query: each step joins the frontier (one row per store)
     to the next-link edges, so the work is stores x pages, never pages x pages.
     The chain stops at a page that was not usably fetched, a missing link or href,
-    or after ``max_pages``.
+    or after ``max_pages``.  The edge table (one row per usable page with a next
+    link) is written once before the recursion, so iterations never re-parse pages.
     """
     spark = catalog.sparkSession
-    edges = next_links(elements).where(F.col("next_href").isNotNull())
+    edges = (next_links(elements).where(F.col("next_href").isNotNull())
+             .join(usable.select(F.col("url").alias("next_href")), "next_href", "left_semi"))
+    edges = materialize(edges, "next-links")
+    starts = materialize(catalog.select("store", "url").join(usable.select("url"), "url", "left_semi"),
+                         "chain-starts")
     return spark.sql(
         """
         WITH RECURSIVE chain(store, page_no, url) AS (
-          SELECT c.store, 1, c.url FROM {catalog} c JOIN {usable} u ON u.url = c.url
+          SELECT store, 1, url FROM {starts}
           UNION ALL
           SELECT ch.store, ch.page_no + 1, e.next_href
-          FROM chain ch JOIN {edges} e ON e.url = ch.url JOIN {usable} u ON u.url = e.next_href
+          FROM chain ch JOIN {edges} e ON e.url = ch.url
           WHERE ch.page_no < {max_pages}
         )
         SELECT store, CAST(page_no AS INT) AS page_no, url FROM chain
         """,
-        catalog=catalog.select("store", "url"), usable=usable.select("url"), edges=edges, max_pages=max_pages)
+        starts=starts, edges=edges, max_pages=max_pages)
 
 
 def infer_link_years(chain: DataFrame, links: DataFrame, as_of_year: int) -> DataFrame:

@@ -73,33 +73,36 @@ def _header_cell(word: str, exact: bool = False) -> F.Column:
     return F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
 
 
-def crawl_links(crawl: DataFrame, catalog: DataFrame, start, end, as_of_year: int):
-    """(usable pages, parsed elements, selected report links with report_url)."""
-    usable = pg.usable_pages(crawl)
-    elements = pg.page_elements(usable)
+def report_links(usable: DataFrame, elements: DataFrame, catalog: DataFrame, start, end,
+                 as_of_year: int) -> DataFrame:
+    """Report links selected for [start, end]: chain, dated links, years, selection."""
     chain = pg.page_chain(catalog, usable, elements)
     dated = pg.infer_link_years(chain, pg.dated_links(elements), as_of_year)
-    selected = pg.select_report_links(dated, start, end)
-    return usable, elements, selected
+    return pg.select_report_links(dated, start, end)
 
 
-def ingest_pages(crawl: DataFrame, catalog: DataFrame, targets: DataFrame, facts: DataFrame,
-                 start, end, as_of_year: int) -> DataFrame:
-    """Unit rows (cells as text) with bonus counts for each pending store-day that has a report page."""
-    usable, elements, selected = crawl_links(crawl, catalog, start, end, as_of_year)
+def ingest_pages(usable: DataFrame, elements: DataFrame, catalog: DataFrame, targets: DataFrame,
+                 facts: DataFrame, start, end, as_of_year: int) -> tuple[DataFrame, DataFrame]:
+    """(selected links, unit rows with bonus counts for each pending store-day that has a report page).
+
+    ``elements`` are the parsed usable pages; parse them once and pass the same
+    (materialized) table to every step.
+    """
+    selected = report_links(usable, elements, catalog, start, end, as_of_year)
     todo = pg.with_report_url(pending_days(selected, facts))
     rows = pg.unit_table_rows(elements)
     merged = merge_bonus(detail_target_links(pg.model_links(rows), targets), pg.bonus_table(elements))
     bonus_rows = attach_bonus(rows, merged)
     days = todo.select("store", F.col("link_date").alias("biz_date"), F.col("report_url").alias("url"))
     out = days.join(bonus_rows, "url")
-    return out.select(
+    produced = out.select(
         "store", "biz_date", "row_pos",
         _header_cell("機種").alias("model"),
         F.try_element_at("cells", unit_index() + 1).alias("unit_raw"),
         _header_cell("差枚").alias("net_raw"),
         _header_cell("G数").alias("games_raw"),
         F.col("bb").alias("bb_raw"), F.col("rb").alias("rb_raw"), "combined_raw")
+    return selected, produced
 
 
 def ingest_summary(selected: DataFrame, produced: DataFrame, facts: DataFrame) -> DataFrame:
