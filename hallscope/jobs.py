@@ -82,6 +82,11 @@ def ingest_daily_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/facts").select(*daily_lines.FACT_COLUMNS)
 
 
+def rejected_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files in the hall folders that are not daily data (misnamed or impossible dates), with line counts."""
+    return daily_lines.rejected_files(unit_rows(spark, data_dir))
+
+
 def clean_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_lines.clean_numbers(unit_rows(spark, data_dir))
 

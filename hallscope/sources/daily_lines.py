@@ -189,6 +189,9 @@ FROM unit_rows"""
 DEDUP_UNIT_DAYS_SQL = "WITH " + FACTS_CTE + """
 SELECT max(row_ord) AS row_ord, store, biz_date, unit_raw FROM chosen GROUP BY store, biz_date, unit_raw"""
 
+REJECTED_FILES_SQL = "WITH " + FACTS_CTE + """
+SELECT store, folder, file_name, count(*) AS lines FROM dated WHERE biz_date IS NULL GROUP BY store, folder, file_name"""
+
 LATE_FILE_AUDIT_SQL = "WITH " + FACTS_CTE + """
 , files AS (SELECT store, folder, file_name, biz_date, max(written_at) AS written_at
             FROM valid GROUP BY store, folder, file_name, biz_date)

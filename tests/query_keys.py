@@ -3,6 +3,7 @@
 KEYS = {
     "ingest_daily_csv": ["store", "biz_date", "unit_no"],
     "clean_numbers": ["row_ord"],
+    "rejected_files": ["store", "folder", "file_name"],
     "prepare_facts": ["store", "biz_date", "unit_no"],
     "parse_hall_catalog": ["store"],
     "read_memos": ["store", "biz_date"],
