@@ -340,7 +340,7 @@ def unit_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate every store-day, and write accepted and quarantined facts apart."""
-    base = facts(spark, data_dir)
+    base = materialize(facts(spark, data_dir), "coverage-facts")
     gate = extensions.coverage_gate(base)
     out = fresh_dir(spark, "coverage")
     gate.write.parquet(f"{out}/gate")

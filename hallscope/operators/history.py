@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.functions.odds import floor_odds
 from hallscope.operators.joins import bounded_broadcast, join_null_safe
 from hallscope.plans.prepare import GRADED_CTE, PREPARED_CTE
+from hallscope.session import materialize
 
 HISTORY_DAYS = 7
 RECENT_DAYS = 3
@@ -40,10 +41,12 @@ def trailing_totals(facts: DataFrame) -> DataFrame:
 def history_matrix(facts: DataFrame) -> DataFrame:
     """Unit x date grid of each model's last seven days; absent cells are '-'.
 
-    Each unit meets at most seven dates of its model, so the grid is an
+    The seven-day rows are written once and read three times (units, dates,
+    cells).  Each unit meets at most seven dates of its model, so the grid is an
     equi-join with bounded fan-out.
     """
-    recent = model_window(facts)
+    recent = materialize(model_window(facts).select("store", "model", "unit_no", "biz_date", "net", "games"),
+                         "history-window")
     units = recent.select("store", "model", "unit_no").distinct()
     dates = recent.select("store", "model", "biz_date").distinct()
     grid = join_null_safe(units, dates, ["store", "model"])
@@ -55,18 +58,21 @@ def history_matrix(facts: DataFrame) -> DataFrame:
 
 
 def unit_history(graded: DataFrame) -> DataFrame:
-    """Rows of each model's last seven days with odds, grape estimate, tier and the unit's sums."""
+    """Rows of each model's last seven days with odds, grape estimate, tier and the unit's sums.
+
+    The sums are windows over one unit's rows of one model (at most seven), so
+    they need no join and no large partition.
+    """
     recent = model_window(graded)
-    sums = recent.groupBy("store", "model", "unit_no").agg(
-        F.coalesce(F.sum(F.when(F.col("days_ago") < RECENT_DAYS, F.col("net"))), F.lit(0)).cast("bigint")
-        .alias("sum3"),
-        F.sum("net").cast("bigint").alias("sum7"))
-    out = join_null_safe(recent, sums, ["store", "model", "unit_no"])
-    return out.select(
+    unit = Window.partitionBy("store", "model", "unit_no")
+    recent_net = F.when(F.col("days_ago") < RECENT_DAYS, F.col("net"))
+    return recent.select(
         "store", "model", "unit_no", "biz_date", "days_ago",
         (F.col("days_ago") < RECENT_DAYS).alias("in_last_3d"),
         "net", "games", "bb", "rb", floor_odds("games", F.col("bb") + F.col("rb")).alias("total_odds_floor"),
-        "grape_odds", "shown", "tier", "sum3", "sum7")
+        "grape_odds", "shown", "tier",
+        F.coalesce(F.sum(recent_net).over(unit), F.lit(0)).cast("bigint").alias("sum3"),
+        F.sum("net").over(unit).cast("bigint").alias("sum7"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hallscope.operators.joins import bounded_broadcast
+
 
 def ordinal_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                  order_names: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
@@ -30,6 +32,6 @@ def ordinal_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = sliced.join(sizes, ["_slice", *group_cols])
+    joined = sliced.join(bounded_broadcast(sizes), ["_slice", *group_cols])
     rank = (F.col("_pos") - F.col("_first") + 1 + F.col("_before")).cast("int")
     return joined.withColumn(rank_col, rank).drop("_slice", "_pos", "_first", "_n", "_before")
