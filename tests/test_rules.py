@@ -261,3 +261,41 @@ def test_select_report_links_stops_at_stale_link(spark):
     got = sorted((r.link_date.day, r.href) for r in
                  pages.select_report_links(dated, D(2025, 12, 10), D(2025, 12, 20)).collect())
     assert got == [(12, "/4"), (15, "/1")]
+
+
+def test_daily_csv_folders(spark, tmp_path):
+    from hallscope.sources.daily_csv import read_daily_csv
+    from hallscope.sources.daily_lines import rejected_files
+    # Daily files invented for the test: BOM, columns in another order, a payout column, a misnamed file.
+    hall = tmp_path / "ホール A"
+    (hall / "public_data").mkdir(parents=True)
+    (hall / "2025-01-01.csv").write_text("機種,台番,差枚,G数,BB,RB,合成\nX,101,\"+1,234\",8000,30,20,1/160\n"
+                                         "Y,102,-50,300,-,-,-\n", encoding="utf-8-sig")
+    (hall / "2025-01-02.csv").write_text("台番,機種,G数,差枚,出率,BB,RB,合成\n101,X,7000,▲100,99.5%,1,2,1/3\n"
+                                         "101,X,7100,200,99%,1,2,1/3\n", encoding="utf-8")
+    (hall / "notes.csv").write_text("a,b\n1,2\n", encoding="utf-8")
+    lines = read_daily_csv(spark, str(tmp_path))
+    got = sorted((r.store, r.biz_date.day, r.unit_no, r.net, r.games, r.bb, r.combined_raw)
+                 for r in ingest_daily_csv(lines).collect())
+    assert got == [("ホール A", 1, 101, 1234, 8000, 30, "1/160"), ("ホール A", 1, 102, -50, 300, 0, "-"),
+                   ("ホール A", 2, 101, 200, 7100, 1, "1/3")]
+    assert [(r.file_name, r.lines) for r in rejected_files(lines).collect()] == [("notes.csv", 1)]
+    # With a public copy, only the public files of that hall count.
+    (hall / "public_data" / "2025-01-01.csv").write_text("機種,台番,差枚,G数,BB,RB,合成\nX,101,5,10,1,1,1/5\n",
+                                                         encoding="utf-8-sig")
+    got = [(r.biz_date.day, r.net) for r in ingest_daily_csv(read_daily_csv(spark, str(tmp_path))).collect()]
+    assert got == [(1, 5)]
+
+
+def test_daily_files_read_back_into_the_same_facts(spark, data_root):
+    import os
+    from hallscope import jobs
+    from hallscope.session import fresh_dir
+    from hallscope.sources.daily_csv import read_daily_csv
+    from hallscope.sources.sinks import write_daily_files
+    facts = jobs.facts(spark, os.path.join(data_root, "sf0.001"))
+    target = fresh_dir(spark, "round-trip")
+    write_daily_files(facts, target)
+    back = ingest_daily_csv(read_daily_csv(spark, target)).drop("row_ord", "has_bonus_data")
+    want = facts.drop("row_ord", "has_bonus_data")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
