@@ -320,6 +320,10 @@ def hot_run_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.hot_run_members(prepared(spark, data_dir))
 
 
+def island_day_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.island_day_stats(prepared(spark, data_dir))
+
+
 def unit_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.unit_master(prepared(spark, data_dir))
 

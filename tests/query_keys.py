@@ -54,6 +54,7 @@ KEYS = {
     "neighbor_means": ["store", "biz_date", "unit_no"],
     "coverage_gate": ["store", "biz_date"],
     "unit_master": ["store", "unit_no", "run_no"],
+    "island_day_stats": ["store", "biz_date", "island"],
     "next_day_scores": ["store", "unit_no"],
     "event_day_lift": ["store"],
     "weekday_profile": ["store", "weekday", "week_of_month"],
