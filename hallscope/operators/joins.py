@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hallscope.session import materialize
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (a null model is a group of its own).
@@ -29,8 +31,10 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     """Broadcast hint for a side whose row count is checked first; beyond the bound
     the side is returned as is and the join shuffles both sides (skew-split by AQE).
 
-    The check matters for plans where both sides look small to the optimizer: the
-    hint pins the build side, so the large side keeps its partitioning and parallelism.
+    The side is written once to the shared folder, so the check is a metadata
+    count and the join reads the written rows instead of computing them again.
+    Pinning the build side matters where both sides look small to the optimizer:
+    the large side keeps its partitioning and parallelism.
     """
-    rows = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if rows <= max_rows else small
+    small = materialize(small, "join-side")
+    return F.broadcast(small) if small.count() <= max_rows else small
