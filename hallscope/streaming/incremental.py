@@ -66,12 +66,13 @@ def process_batch(lines: DataFrame, batch_id: int, target: str) -> None:
     new = usable.join(done, ["store", "biz_date"], "left_anti")
     first = new.groupBy("store", "biz_date").agg(F.min(arrival).alias("_a"))
     chosen = first.select("store", "biz_date", F.col("_a.folder").alias("folder"),
-                          F.col("_a.file_name").alias("file_name"))
+                          F.col("_a.file_name").alias("file_name")).cache()
 
     picked = daily_lines.with_file_date(lines).join(
         chosen.select("store", "folder", "file_name"), ["store", "folder", "file_name"], "left_semi")
-    facts = daily_lines.clean_and_keep_last(picked)
-    _write_batch(facts, f"{target}/facts", batch_id)
+    _write_batch(daily_lines.clean_and_keep_last(picked), f"{target}/facts", batch_id)
+    # Totals come from the facts just committed, not from a second pass over the lines.
+    facts = spark.read.parquet(f"{target}/facts").where(F.col("batch_id") == batch_id)
     totals = facts.groupBy("store", "biz_date").agg(
         F.count(F.lit(1)).alias("units"), F.sum("net").alias("total_net"), F.sum("games").alias("_g"))
     totals = totals.select("store", "biz_date", "units", "total_net",
@@ -81,8 +82,8 @@ def process_batch(lines: DataFrame, batch_id: int, target: str) -> None:
     # Recorded last: a store-day is done only once its facts are committed.
     _write_batch(chosen.select("store", "biz_date"), f"{target}/state/done", batch_id)
     _write_batch(files, f"{target}/state/files", batch_id)
-    files.unpersist()
-    lines.unpersist()
+    for cached in (chosen, files, lines):
+        cached.unpersist()
 
 
 def ingest_incremental(spark: SparkSession, source: str, target: str, checkpoint: str,
