@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import with_calendar
 from hallscope.functions.odds import with_odds as add_odds

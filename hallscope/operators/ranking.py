@@ -18,7 +18,7 @@ from hallscope.operators.joins import bounded_broadcast
 
 
 def ordinal_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                 order_names: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
+                 rank_col: str = "rank") -> DataFrame:
     """Add a 1-based, gap-free ``rank_col`` within ``group_cols`` following ``order``.
 
     ``order`` must be a total order within a group (append a key as tie-break),
