@@ -50,10 +50,11 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_lines.ingest_daily_csv(unit_rows(spark, data_dir))
 
 
-def prepared(spark: SparkSession, data_dir: str, previous: bool = False) -> DataFrame:
-    """Prepared facts; ``previous`` adds the per-unit previous observation (one more window)."""
+def prepared(spark: SparkSession, data_dir: str, previous: bool = False, start=None, end=None) -> DataFrame:
+    """Prepared facts; ``previous`` adds the per-unit previous observation (one more window);
+    ``start``/``end`` prune the scan to a date range."""
     return prepare.prepare_facts(unit_rows(spark, data_dir), read_table(spark, data_dir, "maker_rules"),
-                                 previous=previous)
+                                 previous=previous, start=start, end=end)
 
 
 def graded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,9 @@ def setting_tier_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ filters
 
 def filter_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.filter_range(prepared(spark, data_dir), None, RANGE_START, RANGE_END).select(*FILTER_COLUMNS)
+    """Facts of all stores in the range; the range is pushed into the scan of the daily lines."""
+    facts_in_range = prepared(spark, data_dir, start=RANGE_START, end=RANGE_END)
+    return filters.filter_range(facts_in_range, None, RANGE_START, RANGE_END).select(*FILTER_COLUMNS)
 
 
 def filter_recent_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,10 +96,15 @@ def enrich(facts: DataFrame, maker_rules: DataFrame, previous: bool = True) -> D
     return with_previous(out) if previous else out
 
 
-def prepare_facts(lines: DataFrame, maker_rules: DataFrame, previous: bool = True) -> DataFrame:
+def prepare_facts(lines: DataFrame, maker_rules: DataFrame, previous: bool = True,
+                  start=None, end=None) -> DataFrame:
     """Raw lines -> prepared facts.  With ``previous`` the de-duplication and the
-    per-unit window share one shuffle on (store, unit_no)."""
-    facts = ingest_daily_csv(lines, cluster_by_unit=previous)
+    per-unit window share one shuffle on (store, unit_no).  A date range prunes
+    the scan; it is refused together with ``previous``, whose values depend on
+    rows before the range."""
+    if previous and (start is not None or end is not None):
+        raise ValueError("previous observations need the full history; filter after preparing")
+    facts = ingest_daily_csv(lines, cluster_by_unit=previous, start=start, end=end)
     return enrich(facts, maker_rules, previous)
 
 

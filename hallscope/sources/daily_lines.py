@@ -50,14 +50,36 @@ def rejected_files(lines: DataFrame) -> DataFrame:
             .groupBy("store", "folder", "file_name").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def chosen_lines(lines: DataFrame) -> DataFrame:
+def name_range(start=None, end=None):
+    """Predicate on ``file_name`` selecting daily files dated in [start, end].
+
+    ``YYYY-MM-DD.csv`` names are fixed-width, so they sort like their dates and
+    a plain string range reaches the Parquet scan as pushed filters (row groups
+    outside the range are skipped by their min/max statistics).
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("file_name") >= F.lit(str(start)))
+    if end is not None:
+        cond = cond & (F.col("file_name") <= F.lit(f"{end}.csv"))
+    return cond
+
+
+def chosen_lines(lines: DataFrame, start=None, end=None) -> DataFrame:
     """Lines of valid daily files, with a store's public_data copy shadowing its root folder.
 
     The per-store decision is a tiny aggregate (one row per hall) broadcast back
-    to the lines after a size check, so the lines are never shuffled for it.
+    to the lines after a size check, so the lines are never shuffled for it.  It
+    is taken over every file, while a date range (``start``/``end``) prunes only
+    the wide scan of the lines themselves.
     """
-    dated = with_file_date(lines).where(F.col("biz_date").isNotNull())
-    per_store = dated.groupBy("store").agg(
+    every = with_file_date(lines.select("store", "folder", "file_name")).where(F.col("biz_date").isNotNull())
+    dated = with_file_date(lines.where(name_range(start, end))).where(F.col("biz_date").isNotNull())
+    if start is not None:
+        dated = dated.where(F.col("biz_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        dated = dated.where(F.col("biz_date") <= F.lit(end).cast("date"))
+    per_store = every.groupBy("store").agg(
         F.max((F.col("folder") == PUBLIC_FOLDER).cast("int")).alias("_has_public"))
     use = F.when(F.col("_has_public") == 1, F.lit(PUBLIC_FOLDER)).otherwise(F.lit(ROOT_FOLDER))
     return dated.join(bounded_broadcast(per_store), "store").where(F.col("folder") == use).drop("_has_public")
@@ -84,14 +106,15 @@ def dedup_unit_days(lines: DataFrame) -> DataFrame:
     return kept.select("row_ord", "store", "biz_date", "unit_raw")
 
 
-def ingest_daily_csv(lines: DataFrame, cluster_by_unit: bool = False) -> DataFrame:
+def ingest_daily_csv(lines: DataFrame, cluster_by_unit: bool = False, start=None, end=None) -> DataFrame:
     """Clean unit-day facts: valid files, folder shadowing, parsed numbers, last line per unit number.
 
     ``cluster_by_unit`` hash-partitions on ``(store, unit_no)`` before the
     de-duplication so that a following per-unit window reuses the same
-    partitioning instead of shuffling the facts a second time.
+    partitioning instead of shuffling the facts a second time.  ``start`` and
+    ``end`` keep only business dates in that range, pruning the scan.
     """
-    return clean_and_keep_last(chosen_lines(lines), cluster_by_unit)
+    return clean_and_keep_last(chosen_lines(lines, start, end), cluster_by_unit)
 
 
 def clean_and_keep_last(chosen: DataFrame, cluster_by_unit: bool = False) -> DataFrame:

@@ -299,3 +299,21 @@ def test_daily_files_read_back_into_the_same_facts(spark, data_root):
     back = ingest_daily_csv(read_daily_csv(spark, target)).drop("row_ord", "has_bonus_data")
     want = facts.drop("row_ord", "has_bonus_data")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_header_normalizing_and_union_by_name(spark):
+    from hallscope.sources.daily_csv import normalize_headers, union_batches
+    a = spark.createDataFrame([("X", "101")], ["﻿機種 ", "台番"])
+    b = spark.createDataFrame([("102", "+5", "Y")], ["台番", "差枚", "機種"])
+    both = union_batches([normalize_headers(a), normalize_headers(b)])
+    assert both.columns == ["model", "unit_raw", "net_raw"]
+    assert sorted(tuple(r) for r in both.collect()) == [("X", "101", None), ("Y", "102", "+5")]
+
+
+def test_range_is_pruned_without_changing_shadowing(spark):
+    # Lines invented for the test: the public copy exists only before the range.
+    rows = [(1, "p", "public_data", "2025-01-01.csv", "m", "1", "1", "1", "-", "-", "-"),
+            (2, "p", "root", "2025-01-05.csv", "m", "1", "2", "1", "-", "-", "-")]
+    lines = spark.createDataFrame(rows, LINE)
+    assert ingest_daily_csv(lines, start=D(2025, 1, 5), end=D(2025, 1, 31)).count() == 0
+    assert ingest_daily_csv(lines, start=D(2025, 1, 1), end=D(2025, 1, 1)).count() == 1
