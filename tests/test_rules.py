@@ -303,7 +303,7 @@ def test_daily_files_read_back_into_the_same_facts(spark, data_root):
 
 def test_header_normalizing_and_union_by_name(spark):
     from hallscope.sources.daily_csv import normalize_headers, union_batches
-    a = spark.createDataFrame([("X", "101")], ["﻿機種 ", "台番"])
+    a = spark.createDataFrame([("X", "101")], ["\ufeff機種 ", "台番"])
     b = spark.createDataFrame([("102", "+5", "Y")], ["台番", "差枚", "機種"])
     both = union_batches([normalize_headers(a), normalize_headers(b)])
     assert both.columns == ["model", "unit_raw", "net_raw"]
