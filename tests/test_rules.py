@@ -317,3 +317,27 @@ def test_range_is_pruned_without_changing_shadowing(spark):
     lines = spark.createDataFrame(rows, LINE)
     assert ingest_daily_csv(lines, start=D(2025, 1, 5), end=D(2025, 1, 31)).count() == 0
     assert ingest_daily_csv(lines, start=D(2025, 1, 1), end=D(2025, 1, 1)).count() == 1
+
+
+def _clean_by_hand(text):
+    """The printed-number rule written as plain Python."""
+    if text is None:
+        return 0
+    text = text.translate(str.maketrans("０１２３４５６７８９", "0123456789"))
+    negative = any(m in text for m in "▲▼－−‐-")
+    kept = "".join(ch for ch in text if ch in "0123456789.")
+    try:
+        value = int(float(kept))
+    except ValueError:
+        return 0
+    return -value if negative else value
+
+
+def test_clean_number_on_random_text(spark):
+    import random
+    rng = random.Random(11)
+    alphabet = list("0123456789０１２３４５６７８９.,+-▲▼－−‐△ 番/%ab") + ["　", "\t"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)] + [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", clean_number("t").alias("v")).collect()}
+    assert all(got[i] == _clean_by_hand(t) for i, t in enumerate(texts))
