@@ -46,11 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is an error, because a machine-local folder is not visible to the
     executors.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (Spark Connect) rely on the setting
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    configured = configured or sc.getConf().get("spark.checkpoint.dir")
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured

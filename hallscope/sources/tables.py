@@ -21,7 +21,9 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     parsing that follows would run on one core.  Large inputs have many splits
     already and are returned unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the input as read
         return df
-    return df.repartition(cores, key)
+    return df if splits >= cores else df.repartition(cores, key)
