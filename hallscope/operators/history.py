@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallscope.functions.odds import floor_odds
 from hallscope.operators.joins import bounded_broadcast, join_null_safe
 from hallscope.plans.prepare import GRADED_CTE, PREPARED_CTE
 from hallscope.session import materialize
@@ -57,6 +56,12 @@ def history_matrix(facts: DataFrame) -> DataFrame:
                          F.coalesce("cell", F.lit(ABSENT_CELL)).alias("cell"))
 
 
+def _floor_total_odds():
+    """games floor-divided by bb + rb; null only when the sum is zero."""
+    total = F.col("bb") + F.col("rb")
+    return F.when(total != 0, F.floor(F.try_divide(F.col("games").cast("double"), total)).cast("bigint"))
+
+
 def unit_history(graded: DataFrame) -> DataFrame:
     """Rows of each model's last seven days with odds, grape estimate, tier and the unit's sums.
 
@@ -69,7 +74,7 @@ def unit_history(graded: DataFrame) -> DataFrame:
     return recent.select(
         "store", "model", "unit_no", "biz_date", "days_ago",
         (F.col("days_ago") < RECENT_DAYS).alias("in_last_3d"),
-        "net", "games", "bb", "rb", floor_odds("games", F.col("bb") + F.col("rb")).alias("total_odds_floor"),
+        "net", "games", "bb", "rb", _floor_total_odds().alias("total_odds_floor"),
         "grape_odds", "shown", "tier",
         F.coalesce(F.sum(recent_net).over(unit), F.lit(0)).cast("bigint").alias("sum3"),
         F.sum("net").over(unit).cast("bigint").alias("sum7"))
@@ -104,6 +109,6 @@ UNIT_HISTORY_SQL = "WITH " + GRADED_CTE.replace("prepared p LEFT JOIN spec_map",
                   CAST(sum(net) AS BIGINT) AS sum7
            FROM recent GROUP BY store, model, unit_no)
 SELECT r.store, r.model, r.unit_no, r.biz_date, r.days_ago, r.days_ago <= 2 AS in_last_3d, r.net, r.games, r.bb, r.rb,
-       CASE WHEN r.bb + r.rb > 0 THEN CAST(r.games // (r.bb + r.rb) AS BIGINT) END AS total_odds_floor,
+       CASE WHEN r.bb + r.rb <> 0 THEN CAST(floor(r.games / (r.bb + r.rb)) AS BIGINT) END AS total_odds_floor,
        r.grape_odds, r.shown, r.tier, s.sum3, s.sum7
 FROM recent r JOIN sums s ON r.store = s.store AND r.model IS NOT DISTINCT FROM s.model AND r.unit_no = s.unit_no"""
