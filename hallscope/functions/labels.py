@@ -25,7 +25,7 @@ def with_labels(days: DataFrame) -> DataFrame:
     })
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 def _signed_grouped_sql(x: str) -> str:
     return f"(CASE WHEN {x} < 0 THEN '-' ELSE '+' END || format('{{:,}}', abs({x})))"
 

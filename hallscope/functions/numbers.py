@@ -31,7 +31,7 @@ def clean_number(col: Column | str) -> Column:
 
 
 def clean_number_sql(col: str) -> str:
-    """The same rule as a DuckDB expression, for reference SQL."""
+    """The same rule as a DuckDB expression, for the SQL statements the tests compare with."""
     text = f"translate(coalesce({col}, ''), '{FULL_WIDTH_DIGITS}', '{ASCII_DIGITS}')"
     kept = f"regexp_replace({text}, '[^0-9.]', '', 'g')"
     negative = f"regexp_matches({text}, '[▲▼－−‐-]')"

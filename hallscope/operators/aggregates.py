@@ -300,7 +300,7 @@ def distinct_units_by_store_month(facts: DataFrame, rsd: float = 0.02) -> DataFr
         F.approx_count_distinct("unit_no", rsd).cast("double").alias("units_est"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 
 _DAY_SQL = """
 SELECT store, biz_date, any_value(weekday) AS weekday, count(*) AS units, CAST(sum(net) AS BIGINT) AS total_net,

@@ -80,7 +80,7 @@ def unit_history(graded: DataFrame) -> DataFrame:
         F.sum("net").over(unit).cast("bigint").alias("sum7"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 _WINDOW_CTE = """
 , anchors AS (SELECT store, model, max(biz_date) AS anchor FROM prepared GROUP BY store, model),
   recent AS (SELECT p.*, CAST(a.anchor - p.biz_date AS INTEGER) AS days_ago

@@ -94,7 +94,7 @@ def next_day_scores(facts: DataFrame, as_of: dt.date | str) -> DataFrame:
                       F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 # The coverage gate by brute force: a range self-join of each store-day to the
 # distinct units of its preceding 30 days.
 COVERAGE_GATE_SQL = "WITH " + FACTS_CTE + """

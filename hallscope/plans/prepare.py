@@ -108,7 +108,7 @@ def prepare_facts(lines: DataFrame, maker_rules: DataFrame, previous: bool = Tru
     return enrich(facts, maker_rules, previous)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 PREPARED_CTE = FACTS_CTE + """
 , maker_map AS (
   SELECT m.model, arg_min(r.maker, r.priority) AS maker

@@ -31,7 +31,7 @@ def parse_hall_catalog(lines: DataFrame) -> DataFrame:
     return latest.select("store", "k.url", "k.event_text")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 # RE2's \s is ASCII only, so the Unicode white space is listed explicitly.
 _SPACE_SQL = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 

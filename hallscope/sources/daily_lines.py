@@ -164,7 +164,7 @@ def late_file_audit(lines: DataFrame) -> DataFrame:
         F.max(delay).cast("int").alias("max_delay_days"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 # The same rules in SQL over the raw tables, used by the tests as an independent
 # statement of what the Spark plans compute.
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-import page_reference as ref
+import dom_rules as ref
 from hallscope import jobs
 
 START, END, YEAR = dt.date(2025, 1, 1), dt.date(2025, 2, 27), 2025
