@@ -341,3 +341,9 @@ def test_clean_number_on_random_text(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", clean_number("t").alias("v")).collect()}
     assert all(got[i] == _clean_by_hand(t) for i, t in enumerate(texts))
+
+
+def test_command_line_lists_every_job():
+    from hallscope.__main__ import job_names
+    names = job_names()
+    assert "daily_report" in names and "ingest_pages" in names and len(names) == len(set(names))
