@@ -181,7 +181,7 @@ def date_bounds(facts: DataFrame) -> DataFrame:
                             F.max("model_last").over(w).alias("store_last"), "model_last")
 
 
-def dimension_values(facts: DataFrame) -> DataFrame:
+def dimension_values(facts: DataFrame, kinds=("date", "model", "unit")) -> DataFrame:
     """Distinct dates (newest first), models and units (ascending) per store, numbered."""
     dates = facts.select("store", F.lit("date").alias("kind"), F.col("biz_date").cast("string").alias("value"),
                          F.struct(F.lit(0).alias("n"), (-F.datediff("biz_date", F.lit("1970-01-01"))).cast("long")
@@ -191,7 +191,11 @@ def dimension_values(facts: DataFrame) -> DataFrame:
         F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("i"), F.col("model").alias("s")).alias("k"))
     units = facts.select("store", F.lit("unit").alias("kind"), F.col("unit_no").cast("string").alias("value"),
                          F.struct(F.lit(0).alias("n"), F.col("unit_no").alias("i"), F.lit("").alias("s")).alias("k"))
-    values = dates.unionByName(models).unionByName(units).distinct()
+    chosen = [df for kind, df in (("date", dates), ("model", models), ("unit", units)) if kind in kinds]
+    values = chosen[0]
+    for df in chosen[1:]:
+        values = values.unionByName(df)
+    values = values.distinct()
     w = Window.partitionBy("store", "kind").orderBy("k")
     return values.select("store", "kind", "value", F.row_number().over(w).alias("ord"))
 
@@ -199,15 +203,17 @@ def dimension_values(facts: DataFrame) -> DataFrame:
 PAGE_SIZE = 90
 
 
-def page_dates(facts: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """Distinct dates per store, newest first, with their 1-based page of ``size`` dates."""
+def page_dates(facts: DataFrame, size: int = PAGE_SIZE, page: int | None = None) -> DataFrame:
+    """Distinct dates per store, newest first, with their 1-based page of ``size`` dates
+    (only those of ``page`` when given)."""
     dates = facts.select("store", "biz_date").distinct()
     pos = F.row_number().over(Window.partitionBy("store").orderBy(F.desc("biz_date")))
     n = F.count(_one()).over(Window.partitionBy("store"))
     out = dates.select("store", "biz_date", pos.alias("position"), n.alias("_n"))
-    return out.select("store", "biz_date", "position",
-                      (F.floor((F.col("position") - 1) / size) + 1).cast("int").alias("page"),
-                      F.greatest(F.lit(1), F.ceil(F.col("_n") / size)).cast("int").alias("pages"))
+    out = out.select("store", "biz_date", "position",
+                     (F.floor((F.col("position") - 1) / size) + 1).cast("int").alias("page"),
+                     F.greatest(F.lit(1), F.ceil(F.col("_n") / size)).cast("int").alias("pages"))
+    return out if page is None else out.where(F.col("page") == page)
 
 
 def selection_totals(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ RECENT_DAYS = 3
 ABSENT_CELL = "-"
 
 
+def _one_model(facts: DataFrame, model: str | None) -> DataFrame:
+    return facts if model is None else facts.where(F.col("model") == model)
+
+
 def model_window(facts: DataFrame) -> DataFrame:
     """Facts of each (store, model) within [anchor - 6, anchor], anchor = the model's latest date there.
 
@@ -28,23 +32,24 @@ def model_window(facts: DataFrame) -> DataFrame:
             .where(F.col("days_ago").between(0, HISTORY_DAYS - 1)))
 
 
-def trailing_totals(facts: DataFrame) -> DataFrame:
-    """Per store, model and unit: net over the last 3 and 7 calendar days ending at the anchor."""
-    recent = model_window(facts)
+def trailing_totals(facts: DataFrame, model: str | None = None) -> DataFrame:
+    """Per store, model and unit: net over the last 3 and 7 calendar days ending at the anchor
+    (one ``model`` when given)."""
+    recent = model_window(_one_model(facts, model))
     return recent.groupBy("store", "model", "unit_no").agg(
         F.coalesce(F.sum(F.when(F.col("days_ago") < RECENT_DAYS, F.col("net"))), F.lit(0)).cast("bigint")
         .alias("sum3"),
         F.sum("net").cast("bigint").alias("sum7"))
 
 
-def history_matrix(facts: DataFrame) -> DataFrame:
+def history_matrix(facts: DataFrame, model: str | None = None) -> DataFrame:
     """Unit x date grid of each model's last seven days; absent cells are '-'.
 
     The seven-day rows are written once and read three times (units, dates,
     cells).  Each unit meets at most seven dates of its model, so the grid is an
     equi-join with bounded fan-out.
     """
-    recent = materialize(model_window(facts).select("store", "model", "unit_no", "biz_date", "net", "games"),
+    recent = materialize(model_window(_one_model(facts, model)).select("store", "model", "unit_no", "biz_date", "net", "games"),
                          "history-window")
     units = recent.select("store", "model", "unit_no").distinct()
     dates = recent.select("store", "model", "biz_date").distinct()
@@ -62,13 +67,13 @@ def _floor_total_odds():
     return F.when(total != 0, F.floor(F.try_divide(F.col("games").cast("double"), total)).cast("bigint"))
 
 
-def unit_history(graded: DataFrame) -> DataFrame:
+def unit_history(graded: DataFrame, model: str | None = None) -> DataFrame:
     """Rows of each model's last seven days with odds, grape estimate, tier and the unit's sums.
 
     The sums are windows over one unit's rows of one model (at most seven), so
     they need no join and no large partition.
     """
-    recent = model_window(graded)
+    recent = model_window(_one_model(graded, model))
     unit = Window.partitionBy("store", "model", "unit_no")
     recent_net = F.when(F.col("days_ago") < RECENT_DAYS, F.col("net"))
     return recent.select(

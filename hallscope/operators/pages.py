@@ -232,16 +232,19 @@ def page_chain(catalog: DataFrame, usable: DataFrame, elements: DataFrame,
         starts=starts, edges=edges, max_pages=max_pages)
 
 
-def infer_link_years(chain: DataFrame, links: DataFrame, as_of_year: int) -> DataFrame:
+def infer_link_years(chain: DataFrame, links: DataFrame, as_of_year: int,
+                     first_page_rollover: bool = False) -> DataFrame:
     """Date M/D links walking each store's chain in (page_no, link_pos) order.
 
     From page 2 on, a month greater than the previous walked link's month means
-    the walk crossed into the previous year.  Impossible dates are dropped after
-    they have counted for the month rule.
+    the walk crossed into the previous year (``first_page_rollover`` applies the
+    rule on page 1 too, so a January-to-December step there is not dated in the
+    future).  Impossible dates are dropped after they have counted for the month rule.
     """
     walked = chain.join(links, "url").select("store", "page_no", "link_pos", "href", "month", "day")
     w = Window.partitionBy("store").orderBy("page_no", "link_pos")
-    back = ((F.col("page_no") >= 2) & (F.col("month") > F.lag("month").over(w))).cast("int")
+    from_page = 1 if first_page_rollover else 2
+    back = ((F.col("page_no") >= from_page) & (F.col("month") > F.lag("month").over(w))).cast("int")
     years = walked.withColumn("_back", F.coalesce(back, F.lit(0)))
     years = years.withColumn("year", F.lit(as_of_year) - F.sum("_back").over(
         w.rowsBetween(Window.unboundedPreceding, 0)))

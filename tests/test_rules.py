@@ -347,3 +347,28 @@ def test_command_line_lists_every_job():
     from hallscope.__main__ import job_names
     names = job_names()
     assert "daily_report" in names and "ingest_pages" in names and len(names) == len(set(names))
+
+
+def test_optional_selectors(spark, data_root):
+    import os
+    from hallscope import jobs
+    from hallscope.plans import daily_report
+    data_dir = os.path.join(data_root, "sf0.001")
+    facts = jobs.prepared(spark, data_dir)
+    full = daily_report.daily_report(facts, jobs.hall_catalog(spark, data_dir), jobs.memos(spark, data_dir))
+    first = daily_report.daily_report(facts, jobs.hall_catalog(spark, data_dir), jobs.memos(spark, data_dir),
+                                      page=1, page_size=7)
+    newest = agg.page_dates(facts, 7, 1).select("store", "biz_date")
+    assert first.count() == newest.count()
+    assert first.exceptAll(full.join(newest, ["store", "biz_date"], "left_semi")).count() == 0
+    assert {r.kind for r in agg.dimension_values(facts, kinds=("unit",)).collect()} == {"unit"}
+    model = facts.where("model IS NOT NULL").first().model
+    assert {r.model for r in history.trailing_totals(facts, model).collect()} == {model}
+
+
+def test_first_page_rollover_option(spark):
+    chain = spark.createDataFrame([("s", 1, "p1")], "store string, page_no int, url string")
+    links = spark.createDataFrame([("p1", 1, "/1", 1, 2), ("p1", 2, "/2", 12, 31)],
+                                  "url string, link_pos int, href string, month int, day int")
+    got = sorted(r.link_date for r in pages.infer_link_years(chain, links, 2026, first_page_rollover=True).collect())
+    assert got == [D(2025, 12, 31), D(2026, 1, 2)]
