@@ -14,6 +14,16 @@ def signed_grouped(col: Column) -> Column:
     return F.format_string("%+,d", col)
 
 
+def wins_label(winners: Column, units: Column) -> Column:
+    """'(3/5)': winners over units of a group."""
+    return F.format_string("(%d/%d)", winners, units)
+
+
+def unit_model_label(unit_no: Column, model: Column) -> Column:
+    """'512 (model)': how a unit is named in charts and lists."""
+    return F.concat(unit_no.cast("string"), F.lit(" ("), model, F.lit(")"))
+
+
 def with_labels(days: DataFrame) -> DataFrame:
     """Needs store-day totals with ``weekday`` and ``is_event``."""
     date_text = F.format_string("%s(%s)", F.date_format("biz_date", "MM/dd"), F.col("weekday"))

@@ -372,3 +372,12 @@ def test_first_page_rollover_option(spark):
                                   "url string, link_pos int, href string, month int, day int")
     got = sorted(r.link_date for r in pages.infer_link_years(chain, links, 2026, first_page_rollover=True).collect())
     assert got == [D(2025, 12, 31), D(2026, 1, 2)]
+
+
+def test_display_labels(spark):
+    from hallscope.functions.labels import signed_grouped, unit_model_label, wins_label
+    df = spark.createDataFrame([(1234567, 3, 5, 512, "m")], "n long, w long, u long, unit long, model string")
+    r = df.select(signed_grouped(F.col("n")).alias("a"), signed_grouped(-F.col("n")).alias("b"),
+                  signed_grouped(F.col("n") * 0).alias("c"), wins_label(F.col("w"), F.col("u")).alias("d"),
+                  unit_model_label(F.col("unit"), F.col("model")).alias("e")).first()
+    assert tuple(r) == ("+1,234,567", "-1,234,567", "+0", "(3/5)", "512 (m)")
