@@ -2,7 +2,8 @@
 
 The tokenizer cuts a text wherever white space follows other characters and encodes the
 parts on their own.  So a text is cut there first, each distinct part is encoded once a
-worker, and the ids of its parts are joined.  The ids equal those of the whole text.
+worker, and the ids of its parts are joined.  The ids equal those of the whole text.  A new
+part is looked up by its word and the punctuation after it, which the tokenizer separates too.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import re
 from array import array
 from functools import lru_cache
 
-KEPT_PARTS = 400_000   # encoded parts that a worker keeps, about 100 MB
+KEPT_PARTS = 600_000   # encoded parts that a worker keeps, about 140 MB
+_PUNCTUATION = ".,;:!?%&*#$|()"
 _AFTER_SPACE = re.compile(r" (?<=\s )")
 _PARTS = re.compile(r"\s*\S+|\s+")
 _CONTROLS = re.compile("[\x1c-\x1f]")   # white space to Python, not to the tokenizer
@@ -27,6 +29,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}               # a part without its leading space: ids with it
+        self._tails: dict[str, bytes] = {}               # what follows a word up to the next space
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         out = []
@@ -35,6 +38,23 @@ class Encoder:
             out += [array("I", e.ids).tobytes() for e in found]
         return out
 
+    def _learn(self, parts: set[str]) -> list[str]:
+        """Add parts, and the words in them, to the known ones; returns all that was added."""
+        known, tails, cut = self._known, self._tails, {}
+        for part in parts:
+            head, line_end, line = part.partition("\n")
+            word = head.rstrip(_PUNCTUATION)
+            if word != part and word[-1:].isalpha():
+                cut[part] = word, head[len(word):], line_end + line
+        words = list({word for word, _, _ in cut.values()}.union(parts.difference(cut)).difference(known))
+        known.update(zip(words, self._ids([" " + word for word in words])))
+        if len(tails) > KEPT_PARTS // 4:
+            tails.clear()
+        ends = list({end for _, *both in cut.values() for end in both}.difference(tails))
+        tails.update(zip(ends, self._ids(ends)))
+        known.update({part: known[word] + tails[mark] + tails[line] for part, (word, mark, line) in cut.items()})
+        return [*words, *cut]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; a null or empty text has none."""
         known, cut, new, odd = self._known, [], set(), {}
@@ -52,13 +72,12 @@ class Encoder:
         whole = list({part for parts in odd.values() for part in parts})
         whole = dict(zip(whole, self._ids(whole)))
         new.difference_update(known)
-        new = list(new)
-        known.update(zip(new, self._ids([" " + part for part in new])))
+        new = self._learn(new)
         out = [b"".join([*map(whole.__getitem__, odd.get(i, ())), *map(known.__getitem__, rest)])
                for i, rest in enumerate(cut)]
         if len(known) > KEPT_PARTS:
             for part in new:
-                del known[part]
+                known.pop(part, None)
         return out
 
 

@@ -13,7 +13,7 @@ from hallscope.llm.tokens import Encoder, tokenizer_path
 
 # Made-up texts with the white space and control characters that decide where a text may be cut.
 TEXTS = ["The cat  sat.", "", None, " lead", "trail ", "a\n b\n\n  c", "x\t y \t z", "it's we'll I'd '  's", "\x1c a\x1d  b \x1f",
-         "é\u00a0 ß \u3000 日本 語", "   ", "\n", "a" * 5000, "word " * 3000, "1 22  333 $% ^&", "The cat  sat."]
+         "é\u00a0 ß \u3000 日本 語", "   ", "\n", "a" * 5000, "word " * 3000, "1 22  333 $% ^&", "the end.\nNext, one!! a|b x%%%\n\ny z.\n", "a ²,³ ab's, c.'ll .", "The cat  sat."]
 
 
 def whole_ids(text):
@@ -33,7 +33,7 @@ def test_parts_encode_like_whole_texts():
 
 
 def test_token_files_hold_every_document_in_order(spark, tmp_path):
-    rows = [(i * 3 % 16, t, i) for i, t in enumerate(TEXTS)]
+    rows = [(i * 5 % 18, t, i) for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer_path("byte_bpe_50k.json"))
     found = {r.doc_id: r for r in token_files.id_checksums(token_files.read_token_files(spark, str(tmp_path / "t"))).collect()}
@@ -42,7 +42,7 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path):
         ids = [*whole_ids(text), 0]
         assert tuple(found[doc_id]) == (doc_id, start, len(ids), zlib.crc32(packed_bytes(ids)))
         start += len(ids)
-    stored = token_files.read_token_files(spark, str(tmp_path / "t")).where("doc_id = 3").first()
+    stored = token_files.read_token_files(spark, str(tmp_path / "t")).where("doc_id = 5").first()
     assert stored.token_ids == [*whole_ids(TEXTS[1]), 0]
 
 
