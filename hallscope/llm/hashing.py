@@ -64,9 +64,13 @@ def text_steps(texts: pa.Array, step_bytes: int = STEP_BYTES) -> Iterator[tuple[
         row = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of a step: (starts, ends, hashes, first word of each row and the end)."""
-    solid = ~_SEPARATOR[data]
+def words(data: np.ndarray, offsets: np.ndarray,
+          separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a step: (starts, ends, hashes, first word of each row and the end).
+
+    ``separator`` tells for each byte value whether it separates words.
+    """
+    solid = ~separator[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edge = offsets[:-1][offsets[:-1] < len(data)]
