@@ -6,6 +6,7 @@ turns each page into flat element rows:
 
 * ``a``     - one per anchor in document order: text, href and class tokens
 * ``table`` - one per table in document order: the texts of all its ``th`` cells
+* ``error`` - instead of all others, for a page that cannot be parsed
 * ``tr``    - one per (table, row): the row's cell texts and the link of the
               first anchor inside its first cell, resolved against the page URL
 
@@ -41,97 +42,85 @@ BLOCK_MARKERS = ["Just a moment", "Cloudflare"]
 
 
 class _Elements(HTMLParser):
-    """Collects anchors, tables and rows of one page."""
+    """Collects anchors, tables and rows of one page.
+
+    Elements are numbered when they open.  An element that the page leaves open ends
+    where the element around it ends.
+    """
 
     def __init__(self, base_url: str):
         super().__init__(convert_charrefs=True)
         self.base = base_url
-        self.out: list[tuple] = []
-        self.open_anchors: list[dict] = []
-        self.anchor_count = 0
-        self.open_tables: list[dict] = []
-        self.table_count = 0
-        self.open_rows: list[dict] = []
-        self.open_cells: list[dict] = []
+        self.open: list[dict] = []
+        self.anchors: list[dict] = []
+        self.tables: list[dict] = []
+        self.rows: list[dict] = []
+
+    def _around(self, kind: str) -> list[dict]:
+        return [e for e in self.open if e["kind"] == kind]
 
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag == "a":
-            self.anchor_count += 1
-            anchor = {"pos": self.anchor_count, "href": a.get("href"),
-                      "classes": (a.get("class") or "").split(), "text": []}
-            self.open_anchors.append(anchor)
-            for cell in self.open_cells:
-                if cell["first_anchor"] is None:
-                    cell["first_anchor"] = anchor
-        elif tag == "table":
-            self.table_count += 1
-            table = {"pos": self.table_count, "rows": 0, "th": [], "out_index": len(self.out)}
-            self.out.append(None)
-            self.open_tables.append(table)
-        elif tag == "tr":
-            row = {"tables": list(self.open_tables), "cells": []}
-            self.open_rows.append(row)
-        elif tag in ("td", "th"):
-            cell = {"tag": tag, "text": [], "first_anchor": None, "tables": list(self.open_tables)}
-            self.open_cells.append(cell)
-            for row in self.open_rows:
-                row["cells"].append(cell)
+        kind = "cell" if tag in ("td", "th") else tag
+        if kind not in ("a", "table", "tr", "cell"):
+            return
+        element = {"kind": kind, "text": [], "cells": [], "anchor": None}
+        if kind == "a":
+            attributes = dict(attrs)
+            element |= {"href": attributes.get("href"), "classes": (attributes.get("class") or "").split()}
+            self.anchors.append(element)
+            for cell in self._around("cell"):
+                cell["anchor"] = cell["anchor"] or element
+        elif kind == "table":
+            element["rows"] = 0
+            self.tables.append(element)
+            element["pos"] = len(self.tables)
+        elif kind == "tr":
+            element["places"] = []
+            for table in self._around("table"):
+                table["rows"] += 1
+                element["places"].append((table["pos"], table["rows"]))
+            self.rows.append(element)
+        else:
+            for outer in self._around("tr") + (self._around("table") if tag == "th" else []):
+                outer["cells"].append(element)
+        self.open.append(element)
 
     def handle_endtag(self, tag):
-        if tag == "a" and self.open_anchors:
-            anchor = self.open_anchors.pop()
-            self.out.append(("a", anchor["pos"], None, ["".join(anchor["text"])], anchor["href"],
-                             anchor["classes"], None, None))
-        elif tag in ("td", "th") and self.open_cells:
-            cell = self.open_cells.pop()
-            if cell["tag"] == "th":
-                for table in cell["tables"]:
-                    table["th"].append("".join(cell["text"]))
-        elif tag == "tr" and self.open_rows:
-            self._close_row(self.open_rows.pop())
-        elif tag == "table" and self.open_tables:
-            self._close_table(self.open_tables.pop())
-
-    def _close_row(self, row):
-        cells = row["cells"]
-        texts = ["".join(c["text"]) for c in cells]
-        first = cells[0]["first_anchor"] if cells else None
-        link = urljoin(self.base, first["href"] or "") if first is not None else None
-        for table in row["tables"]:
-            table["rows"] += 1
-            self.out.append(("tr", table["pos"], table["rows"], texts, None, None, first is not None, link))
-
-    def _close_table(self, table):
-        self.out[table["out_index"]] = ("table", table["pos"], None, list(table["th"]), None, None, None, None)
+        kind = "cell" if tag in ("td", "th") else tag
+        last = max((i for i, e in enumerate(self.open) if e["kind"] == kind), default=None)
+        if last is not None:
+            del self.open[last:]
 
     def handle_data(self, data):
         piece = data.strip()
-        if not piece:
-            return
-        for anchor in self.open_anchors:
-            anchor["text"].append(piece)
-        for cell in self.open_cells:
-            cell["text"].append(piece)
-
-    def finish(self) -> list[tuple]:
-        self.close()
-        while self.open_anchors:
-            self.handle_endtag("a")
-        while self.open_cells:
-            self.handle_endtag(self.open_cells[-1]["tag"])
-        while self.open_rows:
-            self.handle_endtag("tr")
-        while self.open_tables:
-            self.handle_endtag("table")
-        return [e for e in self.out if e is not None]
+        if piece:
+            for element in self.open:
+                element["text"].append(piece)
+
+    def elements(self) -> list[tuple]:
+        text = lambda element: "".join(element["text"])
+        out = [("a", i, None, [text(a)], a["href"], a["classes"], None, None) for i, a in enumerate(self.anchors, 1)]
+        out += [("table", t["pos"], None, [text(c) for c in t["cells"]], None, None, None, None) for t in self.tables]
+        for row in self.rows:
+            first = row["cells"][0]["anchor"] if row["cells"] else None
+            link = urljoin(self.base, first["href"] or "") if first else None
+            out += [("tr", table, pos, [text(c) for c in row["cells"]], None, None, first is not None, link)
+                    for table, pos in row["places"]]
+        return out
 
 
 def parse_page(url: str, html: str) -> list[tuple]:
-    """Element rows of one page (see the module docstring)."""
+    """Element rows of one page (see the module docstring).
+
+    A page that the parser cannot read gives a single row of kind ``error`` with the reason.
+    """
     parser = _Elements(url)
-    parser.feed(html or "")
-    return parser.finish()
+    try:
+        parser.feed(html or "")
+        parser.close()
+        return parser.elements()
+    except (ValueError, AssertionError) as error:   # malformed links and markup declarations
+        return [("error", 0, None, [f"{type(error).__name__}: {error}"], None, None, None, None)]
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,6 +136,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
+def rejected_pages(elements: DataFrame) -> DataFrame:
+    """Pages that could not be parsed, with the reason; they give no links and no tables."""
+    return elements.where(F.col("kind") == "error").select("url", F.col("texts")[0].alias("reason"))
+
+
 def page_elements(pages: DataFrame) -> DataFrame:
     """Parse ``(url, html)`` rows into element rows; the html column is dropped right here."""
     return pages.select("url", "html").mapInPandas(_parse_batches, ELEMENT_SCHEMA)
@@ -227,7 +221,7 @@ def page_chain(catalog: DataFrame, usable: DataFrame, elements: DataFrame,
           FROM chain ch JOIN {edges} e ON e.url = ch.url
           WHERE ch.page_no < {max_pages}
         )
-        SELECT store, CAST(page_no AS INT) AS page_no, url FROM chain
+        SELECT store, CAST(page_no AS INT) AS page_no, url FROM chain LIMIT ALL
         """,
         starts=starts, edges=edges, max_pages=max_pages)
 

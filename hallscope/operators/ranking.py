@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.operators.joins import bounded_broadcast
+from hallscope.session import materialize
 
 
 def ordinal_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
@@ -28,6 +29,8 @@ def ordinal_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
     sliced = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
+    # Sizes and ranks must see the same slices, so the sliced rows are written once.
+    sliced = materialize(sliced, "slices")
     sizes = sliced.groupBy("_slice", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ import pytest
 
 import dom_rules as ref
 from hallscope import jobs
+from hallscope.operators import pages
 
 START, END, YEAR = dt.date(2025, 1, 1), dt.date(2025, 2, 27), 2025
 
@@ -70,3 +71,26 @@ def test_bonus_table(spark, world):
     data_dir, pages, _ = world
     want = sorted((u, k, *v) for u, p in pages.items() for k, v in ref.bonus_table(p["html"]).items())
     assert rows(jobs.bonus_table_job(spark, data_dir), ["url", "unit_raw", "bb", "rb", "combined_raw"]) == want
+
+
+# Made-up pages with nested tables, tags left open and markup that cannot be parsed.
+NESTED = ("<table><tr><td>layout<table><tr><th>機種</th><th>台番</th><th>差枚</th></tr><tr><td>A</td><td>1</td><td><a href='?k=1'>5</tr></table>"
+          "</td></tr></table><p>after")
+
+
+def test_nested_tables_and_open_tags_follow_the_document(spark):
+    found = pages.parse_page("http://h/x", NESTED)
+    inner = [e[3] for e in found if e[0] == "tr" and e[1] == 2]
+    assert inner == [["機種", "台番", "差枚"], ["A", "1", "5"]]
+    assert [e[2] for e in found if e[0] == "tr" and e[1] == 1] == [1, 2, 3]
+    assert not any("after" in text for e in found for text in e[3])
+
+
+def test_malformed_pages_are_reported_and_others_go_on(spark):
+    # Made-up pages: an impossible address, an unknown declaration, and a good one.
+    table = "<table><tr><td><a href='{}'>x</a></td></tr></table>"
+    crawl = spark.createDataFrame([("u1", table.format("http://[x")), ("u2", "<![foo bar]>"), ("u3", table.format("/ok"))],
+                                  "url string, html string")
+    elements = pages.page_elements(crawl)
+    assert {r.url for r in pages.rejected_pages(elements).collect()} == {"u1", "u2"}
+    assert [r.link for r in elements.where("kind = 'tr' and url = 'u3'").collect()] == ["/ok"]

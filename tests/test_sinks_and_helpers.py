@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import random
 
@@ -14,6 +15,8 @@ from hallscope import jobs
 from hallscope.operators.keywords import any_match_join, first_match_join
 from hallscope.operators.ranking import ordinal_rank
 from hallscope.session import fresh_dir
+from hallscope.sources.daily_csv import read_daily_csv
+from hallscope.sources.memos import export_json, read_json
 from hallscope.sources.sinks import BOM, export_labeled, read_daily_files, with_outcome, write_daily_files
 
 
@@ -117,3 +120,42 @@ def test_scores_use_nothing_after_as_of(spark, data_root):
     full = next_day_scores(facts, as_of)
     cut = next_day_scores(facts.where(F.col("biz_date") <= F.lit(as_of)), as_of)
     assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
+
+
+def test_ordinal_rank_keeps_rows_with_other_columns(spark):
+    rows = spark.range(60_000).select(F.lit("hot").alias("g"), F.col("id"), (F.col("id") % 997).alias("v"),
+                                      *[F.sha2(F.concat("id", F.lit(str(k))), 256).alias(f"note_{k}") for k in range(6)])
+    ranked = ordinal_rank(rows.repartition(9), ["g"], [F.desc("v"), F.asc("id")])
+    assert ranked.agg(F.count(F.lit(1)), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first() == (60_000, 60_000, 1, 60_000)
+
+
+def test_stores_named_like_numbers_are_written_once(spark):
+    facts = spark.createDataFrame([("007", dt.date(2025, 1, 2), "m", 1, 2, 3, None, None, None)],
+                                  "store string, biz_date date, model string, unit_no int, net long, games long, bb int, rb int, combined_raw string")
+    target = fresh_dir(spark, "numbered-store")
+    assert write_daily_files(facts, target).first().written
+    assert not write_daily_files(facts, target).first().written
+    assert read_daily_files(spark, target).first().store == "007"
+
+
+def test_memo_export_is_one_object(spark):
+    rows = [("a", dt.date(2025, 1, 2), 'say "hi"\n{x}'), ("b_c", dt.date(2025, 1, 1), ""), ("b_c", dt.date(2025, 1, 3), "，")]
+    path = fresh_dir(spark, "memo-json")
+    export_json(spark.createDataFrame(rows, "store string, biz_date date, memo string").repartition(3), path)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(_local(path) + "/part-*")))
+    assert json.loads(text) == {f"{s}_{d}": m for s, d, m in rows}
+    assert {tuple(r) for r in read_json(spark, path).collect()} == {(f"{s}_{d}", m) for s, d, m in rows}
+
+
+def test_wide_daily_files_keep_their_last_column(spark, tmp_path):
+    (tmp_path / "hall").mkdir()
+    extra = ",".join(f"x{i}" for i in range(40))
+    (tmp_path / "hall" / "2025-01-01.csv").write_text(f"機種,台番,{extra},差枚\nm,1,{extra},77\n", encoding="utf-8")
+    assert read_daily_csv(spark, str(tmp_path)).first().net_raw == "77"
+
+
+def test_badges_without_a_model_name_give_null(spark):
+    from hallscope.plans.daily_report import _badges_text
+    badges = spark.createDataFrame([("s", dt.date(2025, 1, 1), 1, "A", None, 1, 2, 3.0)],
+                                   "store string, biz_date date, rank int, badge string, model string, winners long, units long, mean_net double")
+    assert _badges_text(badges).count() == 0
