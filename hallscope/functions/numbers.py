@@ -21,13 +21,15 @@ def clean_number(col: Column | str) -> Column:
     any negative mark occurs anywhere; only ASCII digits and dots are kept; an
     empty or malformed rest (``1.2.3``, ``-``, ``nan``) gives 0; otherwise the
     value is truncated toward zero.  What is left after keeping digits and dots
-    is a valid decimal exactly when it casts to double ("12", "12.", ".5").
+    is a valid decimal exactly when it casts to double ("12", "12.", ".5"); the
+    value itself comes from the digits before the dot, so it is exact.
     """
     text = F.translate(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")),
                        FULL_WIDTH_DIGITS, ASCII_DIGITS)
-    magnitude = F.regexp_replace(text, r"[^0-9.]", "").try_cast("double")
+    kept = F.regexp_replace(text, r"[^0-9.]", "")
+    magnitude = F.when(kept.try_cast("double").isNotNull(), F.substring_index(kept, ".", 1).try_cast("bigint"))
     signed = F.when(text.rlike(_NEGATIVE_CLASS), -magnitude).otherwise(magnitude)
-    return F.coalesce(signed.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(signed, F.lit(0).cast("bigint"))
 
 
 def clean_number_sql(col: str) -> str:
@@ -36,5 +38,5 @@ def clean_number_sql(col: str) -> str:
     kept = f"regexp_replace({text}, '[^0-9.]', '', 'g')"
     negative = f"regexp_matches({text}, '[▲▼－−‐-]')"
     return (f"(CASE WHEN regexp_full_match({kept}, '[0-9]+\\.?[0-9]*|\\.[0-9]+') "
-            f"THEN CAST(trunc(CAST({kept} AS DOUBLE)) AS BIGINT) * (CASE WHEN {negative} THEN -1 ELSE 1 END) "
+            f"THEN coalesce(TRY_CAST(split_part({kept}, '.', 1) AS BIGINT), 0) * (CASE WHEN {negative} THEN -1 ELSE 1 END) "
             f"ELSE 0 END)")

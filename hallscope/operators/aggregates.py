@@ -182,20 +182,19 @@ def date_bounds(facts: DataFrame) -> DataFrame:
 
 
 def dimension_values(facts: DataFrame, kinds=("date", "model", "unit")) -> DataFrame:
-    """Distinct dates (newest first), models and units (ascending) per store, numbered."""
-    dates = facts.select("store", F.lit("date").alias("kind"), F.col("biz_date").cast("string").alias("value"),
-                         F.struct(F.lit(0).alias("n"), (-F.datediff("biz_date", F.lit("1970-01-01"))).cast("long")
-                                  .alias("i"), F.lit("").alias("s")).alias("k"))
-    models = facts.where(F.col("model").isNotNull()).select(
-        "store", F.lit("model").alias("kind"), F.col("model").alias("value"),
-        F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("i"), F.col("model").alias("s")).alias("k"))
-    units = facts.select("store", F.lit("unit").alias("kind"), F.col("unit_no").cast("string").alias("value"),
-                         F.struct(F.lit(0).alias("n"), F.col("unit_no").alias("i"), F.lit("").alias("s")).alias("k"))
-    chosen = [df for kind, df in (("date", dates), ("model", models), ("unit", units)) if kind in kinds]
-    values = chosen[0]
-    for df in chosen[1:]:
-        values = values.unionByName(df)
-    values = values.distinct()
+    """Distinct dates (newest first), models and units (ascending) per store, numbered.
+
+    Each fact gives one entry per kind in a single pass; repeats collapse before the shuffle.
+    """
+    def entry(kind, value, number, text):
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"),
+                        F.struct(number.cast("long").alias("i"), text.alias("s")).alias("k"))
+
+    entries = {"date": entry("date", F.col("biz_date"), -F.datediff("biz_date", F.lit("1970-01-01")), F.lit("")),
+               "model": entry("model", F.col("model"), F.lit(0), F.col("model")),
+               "unit": entry("unit", F.col("unit_no"), F.col("unit_no"), F.lit(""))}
+    values = (facts.select("store", F.inline(F.array(*[e for kind, e in entries.items() if kind in kinds])))
+              .where((F.col("kind") != "model") | F.col("value").isNotNull()).distinct())
     w = Window.partitionBy("store", "kind").orderBy("k")
     return values.select("store", "kind", "value", F.row_number().over(w).alias("ord"))
 
@@ -300,7 +299,7 @@ def net_quantiles_by_model(facts: DataFrame, accuracy: int = 10000) -> DataFrame
                       F.col("q")[2].alias("p90"))
 
 
-def distinct_units_by_store_month(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_units_by_store_month(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct units per store and month."""
     return facts.groupBy("store", F.trunc("biz_date", "month").alias("month")).agg(
         F.approx_count_distinct("unit_no", rsd).cast("double").alias("units_est"))

@@ -22,9 +22,10 @@ def _one_model(facts: DataFrame, model: str | None) -> DataFrame:
 def model_window(facts: DataFrame) -> DataFrame:
     """Facts of each (store, model) within [anchor - 6, anchor], anchor = the model's latest date there.
 
-    The anchors are one row per store and model, broadcast after a size check, so
-    the facts are filtered in place without a shuffle.
+    The facts are written once, as the anchors and the rows both come from them.  The anchors are
+    one row per store and model, broadcast after a size check, so the facts are not shuffled for them.
     """
+    facts = materialize(facts, "history-facts")
     anchors = facts.groupBy("store", "model").agg(F.max("biz_date").alias("anchor"))
     joined = join_null_safe(facts, bounded_broadcast(anchors), ["store", "model"])
     days_ago = F.datediff("anchor", "biz_date")

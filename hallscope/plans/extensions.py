@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallscope.plans.prepare import PREPARED_CTE
+from hallscope.session import materialize
 from hallscope.sources.daily_lines import FACTS_CTE
 
 # Coverage gate defaults: a day passes when it shows at least this share of the
@@ -84,6 +85,7 @@ def next_day_scores(facts: DataFrame, as_of: dt.date | str) -> DataFrame:
         (F.max(hit.cast("int")).over(w.rowsBetween(-(ROTATION_ROWS - 1), 0)) == 0).alias("rotation"),
         F.lead(hit).over(w).alias("_next_hit"),
         F.row_number().over(w.orderBy(F.desc("biz_date"))).alias("_from_end"))
+    flagged = materialize(flagged, "next-day-flags")        # read for the rates and for the latest rows
     mix = ["hold", "rebound", "rotation"]
     rates = (flagged.where(F.col("_next_hit").isNotNull()).groupBy("store", *mix)
              .agg(F.avg(F.col("_next_hit").cast("double")).alias("score"), F.count(F.lit(1)).alias("samples")))

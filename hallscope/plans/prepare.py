@@ -14,6 +14,7 @@ from hallscope.functions.grape import SETTING_GUESS_KEYWORD, SPEC_FIELDS, grape_
 from hallscope.functions.odds import exact_odds
 from hallscope.operators.keywords import (any_match_expr, bounded_rows, first_match_expr,
                                           first_match_join)
+from hallscope.session import materialize
 from hallscope.sources.daily_lines import FACTS_CTE, ingest_daily_csv
 
 # Group given to a model that no rule matches.
@@ -26,7 +27,7 @@ SPEC_ORDER = ["priority", "keyword"]
 
 def classify_maker(models: DataFrame, maker_rules: DataFrame, model_col: str = "model") -> DataFrame:
     """One row per distinct non-null model with its manufacturer group (rule order decides)."""
-    distinct = models.select(model_col).where(F.col(model_col).isNotNull()).distinct()
+    distinct = materialize(models.select(model_col).where(F.col(model_col).isNotNull()).distinct(), "titles")
     matched = first_match_join(distinct, model_col, maker_rules, "keyword", ["priority", "maker"], ["maker"])
     return (distinct.join(matched, model_col, "left")
             .select(model_col, F.coalesce("maker", F.lit(DEFAULT_MAKER)).alias("maker")))
@@ -44,7 +45,7 @@ def with_maker(facts: DataFrame, maker_rules: DataFrame) -> DataFrame:
 
 def attach_specs(models: DataFrame, specs: DataFrame, model_col: str = "model") -> DataFrame:
     """Per distinct model with a matching spec keyword: the spec of smallest priority."""
-    distinct = models.select(model_col).where(F.col(model_col).isNotNull()).distinct()
+    distinct = materialize(models.select(model_col).where(F.col(model_col).isNotNull()).distinct(), "titles")
     return (first_match_join(distinct, model_col, specs, "keyword", ["priority"], ["priority", *SPEC_FIELDS])
             .withColumnRenamed("priority", "spec_priority"))
 

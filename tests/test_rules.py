@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ def test_calendar(spark):
     assert got == [(1, "日", 1), (2, "月", 2), (3, "月", 5)]
 
 
-# Payout constants invented for the test, in the shape of the payout spec table.
+# Three rows of a payout spec table.
 SPECS = [(1, "マイジャグ", 240, 96, 8, 2, 7.298, 36.0), (3, "アイム", 252, 96, 8, 4, 7.3, 33.0),
          (5, "ゴージャグ", 240, 96, 8, 2, 7.3, 33.0)]
 SPEC_SCHEMA = ("priority int, keyword string, bb_pay int, rb_pay int, grape_pay int, cherry_pay int, "
@@ -319,28 +321,23 @@ def test_range_is_pruned_without_changing_shadowing(spark):
     assert ingest_daily_csv(lines, start=D(2025, 1, 1), end=D(2025, 1, 1)).count() == 1
 
 
-def _clean_by_hand(text):
-    """The printed-number rule written as plain Python."""
-    if text is None:
+def _printed_value(text):
+    """The exact whole part of a printed number, by decimal arithmetic."""
+    digits = re.sub(r"[^\d.]", "", text or "")
+    if not re.fullmatch(r"\d+\.?\d*|\.\d+", digits):
         return 0
-    text = text.translate(str.maketrans("０１２３４５６７８９", "0123456789"))
-    negative = any(m in text for m in "▲▼－−‐-")
-    kept = "".join(ch for ch in text if ch in "0123456789.")
-    try:
-        value = int(float(kept))
-    except ValueError:
-        return 0
-    return -value if negative else value
+    return int(Decimal(digits)) * (-1 if set(text) & set("▲▼－−‐-") else 1)
 
 
 def test_clean_number_on_random_text(spark):
     import random
     rng = random.Random(11)
     alphabet = list("0123456789０１２３４５６７８９.,+-▲▼－−‐△ 番/%ab") + ["　", "\t"]
-    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)] + [None]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    texts += [None, "9007199254740993", "▲9,007,199,254,740,993.9"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", clean_number("t").alias("v")).collect()}
-    assert all(got[i] == _clean_by_hand(t) for i, t in enumerate(texts))
+    assert all(got[i] == _printed_value(t) for i, t in enumerate(texts))
 
 
 def test_command_line_lists_every_job():
@@ -381,3 +378,26 @@ def test_display_labels(spark):
                   signed_grouped(F.col("n") * 0).alias("c"), wins_label(F.col("w"), F.col("u")).alias("d"),
                   unit_model_label(F.col("unit"), F.col("model")).alias("e")).first()
     assert tuple(r) == ("+1,234,567", "-1,234,567", "+0", "(3/5)", "512 (m)")
+
+
+def test_estimates_stay_near_the_exact_values(spark):
+    rows = [("s", D(2025, 1 + i % 2, 1 + i % 28), "m", i % 3000, i, 0, 0, 0) for i in range(12000)]
+    df = facts(spark, rows + [("s", D(2025, 1, 1), None, 1, 9, 0, 0, 0)])
+    estimates = {r.month: r.units_est for r in agg.distinct_units_by_store_month(df).collect()}
+    exact = {D(2025, m, 1): len({r[3] for r in rows if r[1].month == m}) for m in (1, 2)}
+    assert estimates.keys() == exact.keys()
+    assert all(abs(estimates[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+    (row,) = agg.net_quantiles_by_model(df).collect()
+    assert (row.model, row.n) == ("m", 12000)
+    assert all(abs(got - due) <= 12 for got, due in [(row.p10, 1200), (row.p50, 6000), (row.p90, 10800)])
+
+
+def test_report_urls_and_pending_days(spark):
+    links = spark.createDataFrame([("s", D(2025, 1, 1), "/a/1"), ("s", D(2025, 1, 2), "https://hall.example/2"),
+                                   ("t", D(2025, 1, 1), "/b/1")], "store string, link_date date, href string")
+    urls = {r.href: r.report_url for r in pages.with_report_url(links, "https://site.example").collect()}
+    assert urls == {href: start + href + pages.FULL_REPORT_SUFFIX for href, start in [
+        ("/a/1", "https://site.example"), ("https://hall.example/2", ""), ("/b/1", "https://site.example")]}
+    stored = facts(spark, [("s", D(2025, 1, 1), "m", 1, 0, 0, 0, 0), ("s", D(2025, 1, 1), "m", 2, 0, 0, 0, 0)])
+    left = crawl.pending_days(links, stored).select("store", "link_date").collect()
+    assert sorted(map(tuple, left)) == [("s", D(2025, 1, 2)), ("t", D(2025, 1, 1))]
