@@ -40,17 +40,20 @@ class Encoder:
 
     def _learn(self, parts: set[str]) -> list[str]:
         """Add parts, and the words in them, to the known ones; returns all that was added."""
-        known, tails, cut = self._known, self._tails, {}
+        known, tails, cut, ends = self._known, self._tails, {}, set()
         for part in parts:
+            if part.isalpha():
+                continue
             head, line_end, line = part.partition("\n")
             word = head.rstrip(_PUNCTUATION)
             if word != part and word[-1:].isalpha():
                 cut[part] = word, head[len(word):], line_end + line
+                ends.update(cut[part][1:])
         words = list({word for word, _, _ in cut.values()}.union(parts.difference(cut)).difference(known))
         known.update(zip(words, self._ids([" " + word for word in words])))
         if len(tails) > KEPT_PARTS // 4:
             tails.clear()
-        ends = list({end for _, *both in cut.values() for end in both}.difference(tails))
+        ends = list(ends.difference(tails))
         tails.update(zip(ends, self._ids(ends)))
         known.update({part: known[word] + tails[mark] + tails[line] for part, (word, mark, line) in cut.items()})
         return [*words, *cut]
@@ -73,7 +76,7 @@ class Encoder:
         whole = dict(zip(whole, self._ids(whole)))
         new.difference_update(known)
         new = self._learn(new)
-        out = [b"".join([*map(whole.__getitem__, odd.get(i, ())), *map(known.__getitem__, rest)])
+        out = [b"".join(map(whole.__getitem__, odd.get(i, ()))) + b"".join(map(known.__getitem__, rest))
                for i, rest in enumerate(cut)]
         if len(known) > KEPT_PARTS:
             for part in new:
