@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found by search in a robust-pruned neighbour graph.
 
 1. *Shards.*  Vectors of one label are split around pivots until each shard has a bounded size.
-   A vector also joins the shards of pivots that are almost as near, so shards overlap.
+   A vector also joins the shards of pivots that are almost as near, so shards overlap.  Such
+   copies are not copied again, so each further split adds to their number instead of multiplying it.
 2. *Graph.*  Inside a shard every vector keeps a few neighbours: a candidate goes when a nearer
    neighbour that is kept lies closer to it.  The lists of all shards are united.
 3. *Search.*  Each vector is looked up in its own shard: greedily from the shard's medoid to the
@@ -29,11 +30,12 @@ from hallscope.sources.tables import read_table
 
 SHARD_ROWS = 1024
 PIVOTS = 8
-MARGIN = 0.15        # a vector joins the shards of pivots at most this much farther than the nearest
+MARGIN = 2.0         # a vector joins the shards of pivots farther than the nearest by this many typical offsets of a link
 CANDIDATES = 48
 DEGREE = 16
 SPREAD = 1.2         # a candidate goes if a kept neighbour is this many times closer to it than the vector is
 BEAM = 12
+TOGETHER = 128       # vectors searched for at a time, which bounds a worker's memory
 SLACK = 0.03         # the search passes through vectors this far below the threshold
 
 
@@ -43,20 +45,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt((vectors ** 2).sum(axis=1, keepdims=True)), 1e-300)
 
 
-def overlapping_shards(nodes: DataFrame, width: int, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, DataFrame]:
+def overlapping_shards(nodes: DataFrame, width: int, least: float, shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, DataFrame]:
     """Split ``nodes(label, node, v)`` into shards: adds ``shard`` and ``home``, true in one shard of each node.
 
+    Shards overlap by the offset that linked vectors, with a cosine of ``least``, typically have in one direction.
+
     The second result has, with their number ``n``, the shards that stay larger than ``shard_rows``
     because pivots cannot split vectors that are all nearly the same.
     """
+    reach = np.sqrt(2 - 2 * least)
+    margin = MARGIN * reach / np.sqrt(max(1, width))
+
+    def spaced(pivots: np.ndarray) -> np.ndarray:
+        """The pivots without those so near an earlier one that the border would cut through a group of links."""
+        kept = pivots[:1]
+        for pivot in pivots[1:]:
+            if (2 - 2 * kept @ pivot).min() > (2 * reach) ** 2:
+                kept = np.vstack([kept, pivot])
+        return kept
+
     def assign(table: pa.Table) -> pa.Table:
         vectors = _unit(matrix(table.column("v"), width))
-        apart = np.sqrt(np.maximum(0, 2 - 2 * vectors @ _unit(matrix(table.column("pivots")[0].values, width)).T))
-        nearest = apart.min(axis=1)
-        row, pivot = np.nonzero(apart <= nearest[:, None] + MARGIN)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * vectors @ spaced(_unit(matrix(table.column("pivots")[0].values, width))).T))
+        home = table.column("home").to_numpy()
+        row, pivot = np.nonzero(apart <= (apart.min(axis=1) + np.where(home, margin, 0))[:, None])
         first = pivot == apart.argmin(axis=1)[row]
         out = table.select(["label", "node", "v", "shard", "home"]).take(pa.array(row))
-        home = out.column("home").to_numpy(zero_copy_only=False) & first
+        home = home[row] & first
         shard = pc.binary_join_element_wise(out.column("shard"), pa.array(pivot).cast(pa.string()), ".")
         return out.set_column(3, "shard", shard).set_column(4, "home", pa.array(home))
 
@@ -71,7 +86,8 @@ def overlapping_shards(nodes: DataFrame, width: int, shard_rows: int = SHARD_ROW
 
     open_nodes = nodes.withColumn("shard", F.col("label").cast("string")).withColumn("home", F.lit(True))
     done, before = None, None
-    schema = f"label {nodes.schema['label'].dataType.simpleString()}, node long, v array<double>, shard string, home boolean"
+    kinds = {c: nodes.schema[c].dataType.simpleString() for c in ("label", "v")}
+    schema = f"label {kinds['label']}, node long, v {kinds['v']}, shard string, home boolean"
     whole = None
     while True:
         sizes = open_nodes.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
@@ -88,7 +104,7 @@ def overlapping_shards(nodes: DataFrame, width: int, shard_rows: int = SHARD_ROW
         rest = open_nodes.join(large.select("shard"), "shard", "left_semi")
         draw = F.xxhash64("node", F.lit(state[1]))
         pivots = rest.where("home").withColumn("_draw", F.pmod(draw, F.lit(PIVOTS))).groupBy("shard", "_draw").agg(
-            F.min_by("v", draw).alias("v")).groupBy("shard").agg(F.collect_list("v").alias("pivots"))
+            F.min_by("v", draw).alias("v")).groupBy("shard").agg(F.sort_array(F.collect_list("v")).alias("pivots"))
         open_nodes = materialize(rest.join(pivots, "shard").mapInArrow(by_batch, schema), "shards")
         before = state[1]
 
@@ -185,9 +201,11 @@ def link_embeddings(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id"
                        F.coalesce(usable_rows, F.lit(False)).alias("_usable"))
     rows = materialize(rows.withColumn("node", F.when(F.col("_usable"), F.xxhash64("label", "v"))), "link-rows")
     nodes = rows.where("_usable").groupBy("label", "node").agg(F.first("v").alias("v"), F.count(F.lit(1)).alias("copies"))
-    nodes = materialize(nodes.select("label", "node", F.transform("v", lambda x: x.cast("double")).alias("v"), "copies"), "link-nodes")
+    if nodes.schema["v"].dataType.simpleString() != "array<float>":
+        nodes = nodes.withColumn("v", F.col("v").cast("array<double>"))
+    nodes = materialize(nodes.select("label", "node", "v", "copies"), "link-nodes")
     width = nodes.agg(F.max(F.size("v"))).first()[0] or 0
-    shards, dense = overlapping_shards(nodes.drop("copies"), width)
+    shards, dense = overlapping_shards(nodes.drop("copies"), width, least)
     shards, dense = materialize(shards, "link-shards"), materialize(dense, "dense-shards")
 
     def build(table: pa.Table) -> pa.Table:
@@ -214,8 +232,11 @@ def link_embeddings(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id"
         edges = np.full((len(node), max(1, degree.max(initial=0))), -1)
         edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(degree) - degree, degree)] = at
         asking = np.flatnonzero(home)
-        a, b = range_search(vectors.astype(np.float32), edges, asking, least - SLACK) if len(asking) else (asking, asking)
-        a = asking[a]
+        single, found = vectors.astype(np.float32), [(asking[:0], asking[:0])]
+        for some in (asking[i:i + TOGETHER] for i in range(0, len(asking), TOGETHER)):
+            a, b = range_search(single, edges, some, least - SLACK)
+            found.append((some[a], b))
+        a, b = (np.concatenate(x) for x in zip(*found))
         real = (a != b) & (np.einsum("kd,kd->k", vectors[a], vectors[b]) >= least)
         a, b = a[real], b[real]
         links = np.bincount(a, copies[b], len(node)).astype(np.int64)
