@@ -330,6 +330,16 @@ def unit_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.unit_master(prepared(spark, data_dir))
 
 
+def unit_setting_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that a hall keeps on a high setting, as runs of days."""
+    return windows.unit_setting_streaks(graded(spark, data_dir))
+
+
+def new_machine_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new machines pay better in their first week than later."""
+    return windows.new_machine_effect(facts(spark, data_dir))
+
+
 def trailing_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.trailing_totals(prepared(spark, data_dir))
 
@@ -344,8 +354,8 @@ def unit_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ data quality and scoring
 
-def coverage_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate every store-day, and write accepted and quarantined facts apart."""
+def _gated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(verdicts, quarantined facts), written together with the accepted facts."""
     base = materialize(facts(spark, data_dir), "coverage-facts")
     gate = extensions.coverage_gate(base)
     out = fresh_dir(spark, "coverage")
@@ -354,7 +364,18 @@ def coverage_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, quarantined = extensions.split_by_coverage(base, verdicts)
     daily_lines.write_by_month(accepted, f"{out}/accepted")
     daily_lines.write_by_month(quarantined, f"{out}/quarantined")
-    return verdicts
+    # With no day to quarantine there is no file to take the schema from.
+    return verdicts, spark.read.schema(quarantined.schema).parquet(f"{out}/quarantined")
+
+
+def coverage_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate every store-day, and write accepted and quarantined facts apart."""
+    return _gated(spark, data_dir)[0]
+
+
+def coverage_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of rejected store-days, written apart from the accepted ones, with their day's ratio."""
+    return _gated(spark, data_dir)[1].select(*daily_lines.FACT_COLUMNS, "ratio")
 
 
 def next_day_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

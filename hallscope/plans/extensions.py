@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hallscope.plans.prepare import PREPARED_CTE
 from hallscope.session import materialize
-from hallscope.sources.daily_lines import FACTS_CTE
+from hallscope.sources.daily_lines import FACTS_CTE, INGEST_DAILY_CSV_SQL
 
 # Coverage gate defaults: a day passes when it shows at least this share of the
 # distinct units seen in the preceding look-back window.
@@ -57,11 +57,14 @@ def coverage_gate(facts: DataFrame, min_ratio: float = MIN_COVERAGE, lookback: i
 
 
 def split_by_coverage(facts: DataFrame, gate: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted facts, quarantined facts) by the gate's verdict on each store-day."""
-    verdict = gate.select("store", "biz_date", "passed")
+    """(accepted facts, quarantined facts) by the gate's verdict on each store-day.
+
+    Quarantined facts carry the ``ratio`` that condemned their day.  Days without a verdict are accepted.
+    """
+    verdict = gate.select("store", "biz_date", "passed", "ratio")
     marked = facts.join(verdict, ["store", "biz_date"], "left").withColumn(
         "passed", F.coalesce("passed", F.lit(True)))
-    return marked.where(F.col("passed")).drop("passed"), marked.where(~F.col("passed")).drop("passed")
+    return marked.where(F.col("passed")).drop("passed", "ratio"), marked.where(~F.col("passed")).drop("passed")
 
 
 # A hit as in the default search.
@@ -111,6 +114,10 @@ SELECT d.store, d.biz_date, d.units, coalesce(p.prior_units, 0) AS prior_units,
        (p.prior_units IS NULL OR p.prior_units = 0 OR CAST(d.units AS DOUBLE) / p.prior_units >= 0.8) AS passed
 FROM d LEFT JOIN p USING (store, biz_date)"""
 
+COVERAGE_QUARANTINE_SQL = f"""
+SELECT f.*, g.ratio FROM ({INGEST_DAILY_CSV_SQL}) f JOIN ({COVERAGE_GATE_SQL}) g USING (store, biz_date)
+WHERE NOT g.passed"""
+
 NEXT_DAY_SCORES_SQL = "WITH " + PREPARED_CTE + """
 , past AS (SELECT * FROM prepared WHERE biz_date <= DATE '2025-01-31'),
   f AS (SELECT store, unit_no, biz_date, (games >= 3000 AND net >= 1000) AS hold, net < 0 AS rebound,

@@ -55,6 +55,9 @@ KEYS = {
     "coverage_gate": ["store", "biz_date"],
     "unit_master": ["store", "unit_no", "run_no"],
     "island_day_stats": ["store", "biz_date", "island"],
+    "coverage_quarantine": ["store", "biz_date", "unit_no"],
+    "unit_setting_streaks": ["store", "unit_no", "first_date"],
+    "new_machine_effect": ["store", "model"],
     "next_day_scores": ["store", "unit_no"],
     "event_day_lift": ["store"],
     "weekday_profile": ["store", "weekday", "week_of_month"],
