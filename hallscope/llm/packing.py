@@ -4,7 +4,9 @@ Pieces are dealt by hash into groups of a bounded size.  Each group is packed be
 piece first, and then improved by local search: the emptiest sequence gives pieces to others, by
 moving one, or by exchanging one or two of its pieces for a shorter one, so that the fuller
 sequence becomes fuller still, until the emptiest is empty or nothing fits.  The sequences that
-stay underfull are taken apart and packed again together, in fewer groups each round.
+stay underfull are taken apart and packed again together, in fewer groups each round.  Where lengths
+do not combine well, at least the fuller half of a group's sequences stays as it is, so that the rest
+always shrinks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from hallscope.sources.tables import read_table, spread
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 2048
+GROUP_SEQUENCES = 16   # tokens of so many full sequences are in a group at least, also where pieces are tiny
 END_ID = 0
 
 
@@ -142,7 +145,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             first = np.searchsorted(sorted_place, sorted_place)
             used = np.bincount(place, lengths)
             group = table.column("_group")[0].as_py()
-            done = (used[sorted_place] >= 0.995 * capacity) | last
+            fullest = np.argsort(-used, kind="stable")[:np.count_nonzero(used) // 2]
+            final = (used >= 0.995 * capacity) | last
+            final[fullest] = True
+            done = final[sorted_place]
             return table.select(keys).take(pa.array(order)).append_column(
                 "sequence_id", pa.array((level << 56) + (group << 24) + sorted_place)).append_column(
                 "offset", pa.array(ends - ends[first])).append_column("_done", pa.array(done))
@@ -151,7 +157,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     open_pieces, packed, level = materialize(pieces, "pieces"), None, 0
     while True:
-        groups = -(-open_pieces.count() // GROUP_PIECES)
+        count, tokens = open_pieces.agg(F.count(F.lit(1)), F.sum("length")).first()
+        groups = min(-(-count // GROUP_PIECES), (tokens or 0) // (GROUP_SEQUENCES * capacity))
         dealt = open_pieces.withColumn("_group", F.pmod(F.xxhash64(*keys, F.lit(level)), F.lit(max(groups, 1))))
         filled = materialize(dealt.groupBy("_group").applyInArrow(
             fill(groups <= 1, level), f"{schema}, sequence_id long, offset long, _done boolean"), "packed")

@@ -77,6 +77,18 @@ def test_packing_fills_sequences_without_overlap(spark):
     assert len(sequences) <= math.ceil(sum(lengths) / 100) * 1.002 + 1
 
 
+def test_packing_many_pieces_that_cannot_share(spark):
+    pieces = spark.range(5000).selectExpr("id as doc_id", "60L as length")
+    rows = packing.pack(pieces, 100).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(5000))
+    assert len({r.sequence_id for r in rows}) == 5000 and {r.offset for r in rows} == {0}
+
+
+def test_packing_many_pieces_far_shorter_than_a_sequence(spark):
+    rows = packing.pack(spark.range(5000).selectExpr("id as doc_id", "1L as length"), 2500).collect()
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 5000 and len({r.sequence_id for r in rows}) == 2
+
+
 def test_local_search_empties_a_sequence():
     # Best-fit alone opens three sequences for these lengths; two hold them exactly.
     place = packing.pack_lengths(np.array([6, 5, 5, 4, 2, 2]), 12)
