@@ -27,9 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without a toxic passage."""
+    """The documents without a toxic passage.
+
+    A score of 0.5 speaks neither way.  All documents have it, and stay, where labels of one kind are missing.
+    """
     scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"), F.lit(False))
-    return scored.where("score < 0.5").select(docs.columns)
+    return scored.where("score <= 0.5").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hallscope.llm.hashing import text_steps
+from hallscope.session import materialize
 
 SAMPLE_PER_CLASS = 2000   # texts of each label that a classifier is fitted on
 
@@ -24,12 +25,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, unseen:
                     text_col: str = "text", per_class: int = SAMPLE_PER_CLASS) -> pa.Table:
     """At most ``per_class`` texts of label 0 and as many of label 1: ``text, label, weight``.
 
-    Rows for which ``unseen`` holds are left out.  The sample is drawn by a hash of the id, so it is
-    the same in every run; the weights restore the shares of the labels in the whole table.  A
-    document with several labels counts as 1 if one of them is.
+    Rows for which ``unseen`` holds are left out, and labels of documents that ``docs`` lacks.  The
+    sample is drawn by a hash of the id, so it is the same in every run; the weights restore the
+    shares of the labels among all labelled documents.  A document with several labels counts as 1
+    if one of them is.
     """
-    known = (labels.where(F.col(label_col).isin(0, 1) & ~unseen).groupBy(id_col)
-             .agg(F.max(label_col).cast("int").alias("label")))
+    known = materialize(labels.where(F.col(label_col).isin(0, 1) & ~unseen).join(docs.select(id_col), id_col, "left_semi")
+                        .groupBy(id_col).agg(F.max(label_col).cast("int").alias("label")), "labelled")
     totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen = [known.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(per_class) for label in (0, 1)]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))   # at most 2 * per_class rows
