@@ -83,6 +83,11 @@ def words(data: np.ndarray, offsets: np.ndarray,
     inner = inner[inner > 0]
     stops[inner] = solid[inner - 1]
     ends = np.flatnonzero(stops)
+    return starts, ends, slice_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """The hash of every slice; slices are in order and do not overlap.  ``codes`` gives each byte value's number."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
@@ -90,11 +95,11 @@ def words(data: np.ndarray, offsets: np.ndarray,
         lo, hi = int(starts[i]), int(ends[j - 1])
         up, down = (_UP, _DOWN) if hi - lo <= _BLOCK else (_powers(_BASE, hi - lo), _powers(_BASE_INVERSE, 1))
         sums = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(_CODES[data[lo:hi]] * up[:hi - lo], out=sums[1:])
+        np.cumsum(codes[data[lo:hi]] * up[:hi - lo], out=sums[1:])
         s, e = starts[i:j] - lo, ends[i:j] - lo
         hashes[i:j] = (sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64)
         i = j
-    return starts, ends, mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -23,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallscope.llm.components import connected_components
@@ -129,9 +129,14 @@ def _needed(sizes, percent: int):
     return -(-sizes * percent // (100 + percent))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids whose full sets are similar enough."""
-    pairs = materialize(pairs.distinct(), "ngram-pairs")
+def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int,
+            checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``(a, b)`` of set ids whose full sets are similar enough, and all pairs looked at.
+
+    Pairs that are in ``checked`` are left out.
+    """
+    pairs = pairs.distinct() if checked is None else pairs.distinct().join(checked, ["a", "b"], "left_anti")
+    pairs = materialize(pairs, "ngram-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     keys = materialize(sets.join(nodes, "set_id", "left_semi").select("_key"), "ngram-keys")
     texts = docs.join(bounded_broadcast(keys), "_key", "left_semi").select("text")
@@ -155,7 +160,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perce
     full = materialize(texts.mapInArrow(members, "set_id long, members binary").dropDuplicates(["set_id"]), "ngram-sets")
     both = (pairs.join(full.select(F.col("set_id").alias("a"), F.col("members").alias("x")), "a")
             .join(full.select(F.col("set_id").alias("b"), F.col("members").alias("y")), "b"))
-    return materialize(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"), "ngram-links")
+    return materialize(both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"), "ngram-links"), pairs
 
 
 def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -229,16 +234,15 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     profiles = materialize(shingle_profiles(docs, "text", size, percent), "ngram-profiles")
     sets = profiles.where("n_shingles > 0").dropDuplicates(["set_id"])
 
-    gram = Window.partitionBy("gram")
-    first = F.min(F.struct("pos", F.xxhash64("set_id").alias("draw"), "set_id", "size")).over(gram)
-    shared = (sets.select("set_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "gram"))
-              .withColumn("n_gram", F.count(F.lit(1)).over(gram)).withColumn("hub", first).where("n_gram > 1"))
-    shared = materialize(shared, "ngram-shared")
+    entries = sets.select("set_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "gram"))
+    grams = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n_gram"), F.min(
+        F.struct("pos", F.xxhash64("set_id").alias("draw"), "set_id", "size")).alias("hub")).where("n_gram > 1")
+    shared = materialize(entries.join(grams, "gram"), "ngram-shared")
     need = F.ceil((F.col("size") + F.col("hub.size")) * percent / (100 + percent) - 1e-6)
     hubs = shared.where((F.col("set_id") != F.col("hub.set_id"))
                         & (F.least(F.col("size") - F.col("pos"), F.col("hub.size") - F.col("hub.pos")) >= need))
     keys = sets.select("set_id", "_key")
-    links = _verify(hubs.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")),
+    links, checked = _verify(hubs.select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")),
                     keys, docs, size, percent)
 
     parts = connected_components(links).withColumnsRenamed({"node": "set_id"})
@@ -246,7 +250,7 @@ def ngram_jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = materialize(placed, "ngram-placed")
     unsettled = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_entries = placed.join(unsettled.select("gram"), "gram", "left_semi").join(sets.select("set_id", "histogram"), "set_id")
-    more = _verify(_open_pairs(open_entries, percent), keys, docs, size, percent)
+    more, _ = _verify(_open_pairs(open_entries, percent), keys, docs, size, percent, checked)
 
     parts = connected_components(links.unionByName(more)).withColumnsRenamed({"node": "set_id"})
     owners = (profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("least"))

@@ -40,20 +40,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, offsets in text_steps(batch.column(1)):
-                rows, out = len(offsets) - 1, []
-                for i, ids in enumerate(encoder(tokenizer_file).encode(batch.column(1).slice(row, rows).to_pylist())):
-                    ids += end
-                    stops = range(len(ids) // 4 % capacity or capacity, len(ids) // 4 + 1, capacity)
-                    start = 0
-                    for piece, stop in enumerate(stops):
-                        out.append((row + i, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+            for row, data, offsets in text_steps(batch.column(1)):
+                every, ends = encoder(tokenizer_file).encode(data, offsets, end_id)
+                every, out = every.astype("<u4", copy=False), []
+                for i, (first, last) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+                    start, n = 0, last - first
+                    for piece, stop in enumerate(range(n % capacity or capacity, n + 1, capacity)):
+                        out.append((row + i, piece, start, stop - start, zlib.crc32(every[first + start:first + stop])))
                         start = stop
                 rows, *rest = (pa.array(x, pa.int64()) for x in zip(*out))
                 yield pa.record_batch([batch.column(0).take(rows), rest[0].cast(pa.int32()), *rest[1:]],
                                       names=["id", "piece", "start", "length", "ids_crc32"])
 
-    end = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
         cut, f"id {id_type}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
@@ -95,15 +93,21 @@ def _improve(lengths: np.ndarray, place: np.ndarray, free: np.ndarray, capacity:
             taker = int(np.argmin(np.where(room >= lengths[fits[0]], room, capacity + 1)))
         else:
             others = np.flatnonzero(room[place] > 0)
-            best, slack = 0, room[place[others]]
-            for chosen in [[i] for i in own] + [[i, j] for a, i in enumerate(own[:8]) for j in own[a + 1:8]]:
-                gain = lengths[chosen].sum() - lengths[others]
-                gain[gain > slack] = 0
-                at = int(np.argmax(gain)) if len(gain) else -1
-                if at >= 0 and gain[at] > best:
-                    best, out, back = gain[at], chosen, others[at]
-            if not best:
+            if not len(others):
                 return False
+            # Every length, and every sum of two, that the giver can part with; equal lengths serve alike.
+            _, at, count = np.unique(lengths[own], return_index=True, return_counts=True)
+            two = own[np.sort(np.concatenate([at, at[count > 1] + 1]))]
+            a, b = np.triu_indices(len(two))
+            offer = np.where(a == b, lengths[two[a]], lengths[two[a]] + lengths[two[b]])
+            order = np.argsort(offer, kind="stable")
+            most = np.searchsorted(offer[order], lengths[others] + room[place[others]], "right") - 1
+            gain = np.where(most >= 0, offer[order[most]] - lengths[others], 0)
+            best = int(np.argmax(gain))
+            if gain[best] <= 0:
+                return False
+            chosen, back = order[most[best]], others[best]
+            out = [two[a[chosen]]] if a[chosen] == b[chosen] else [two[a[chosen]], two[b[chosen]]]
             taker = int(place[back])
         moved = lengths[out].sum() - (lengths[back] if back is not None else 0)
         place[out] = taker
@@ -130,10 +134,12 @@ def _improve(lengths: np.ndarray, place: np.ndarray, free: np.ndarray, capacity:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the place of each piece in its sequence, to ``pieces``.
 
-    ``pieces`` has a ``length`` column with values from 1 to ``capacity``; other columns are kept.
+    ``pieces`` has a ``length`` column with values from 1 to ``capacity``; other columns are kept, but for
+    those named like the new ones, which are replaced.
     Sequence numbers are unique and otherwise arbitrary.  Equal rows are packed as separate pieces.
     """
-    keys = [c for c in pieces.columns]
+    pieces = pieces.drop("sequence_id", "offset", "_group", "_done")
+    keys = pieces.columns
 
     def fill(last: bool, level: int):
         def run(table: pa.Table) -> pa.Table:

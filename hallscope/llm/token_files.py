@@ -37,18 +37,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, _, offsets in text_steps(batch.column(1)):
+            for row, data, offsets in text_steps(batch.column(1)):
                 rows = len(offsets) - 1
-                ids = [x + end for x in encoder(tokenizer_file).encode(batch.column(1).slice(row, rows).to_pylist())]
-                sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
+                ids, ends = encoder(tokenizer_file).encode(data, offsets, end_id)
                 yield pa.record_batch({
                     "doc_id": batch.column(0).slice(row, rows), "part": pa.array(np.full(rows, part, np.int32)),
-                    "start_in_part": pa.array(start + ends[:-1]), "n_tokens": pa.array(sizes),
+                    "start_in_part": pa.array(start + ends[:-1]), "n_tokens": pa.array(np.diff(ends)),
                     "token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                          pa.array(np.frombuffer(b"".join(ids), np.int32)))})
+                                                          pa.array(ids.view(np.int32)))})
                 start += int(ends[-1])
 
     ordered = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

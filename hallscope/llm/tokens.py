@@ -1,87 +1,122 @@
 """Byte-level BPE encoding with the tokenizers library, fast enough for whole corpora.
 
-The tokenizer cuts a text wherever white space follows other characters and encodes the
-parts on their own.  So a text is cut there first, each distinct part is encoded once a
-worker, and the ids of its parts are joined.  The ids equal those of the whole text.  A new
-part is looked up by its word and the punctuation after it, which the tokenizer separates too.
+The tokenizer first splits a text by a pattern, and encodes the parts on their own.  So a text is cut
+at places where that pattern always ends a part; every distinct part is encoded once a worker, and
+numpy joins the ids of the parts.  The ids equal those of the whole text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import re
-from array import array
 from functools import lru_cache
 
-KEPT_PARTS = 600_000   # encoded parts that a worker keeps, about 140 MB
-_PUNCTUATION = ".,;:!?%&*#$|()"
-_AFTER_SPACE = re.compile(r" (?<=\s )")
-_PARTS = re.compile(r"\s*\S+|\s+")
-_CONTROLS = re.compile("[\x1c-\x1f]")   # white space to Python, not to the tokenizer
+import numpy as np
+
+from hallscope.llm.hashing import slice_hashes
+
+KEPT_PARTS = 2_000_000   # encoded parts that a worker keeps, about 80 MB
+LONG_PART = 64         # bytes; longer parts get a cryptographic hash
+
+_LETTER, _DIGIT, _SPACE, _ASCII = (np.zeros(256, dtype=bool) for _ in range(4))
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_DIGIT[0x30:0x3A] = True
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_ASCII[:0x80] = True
+_CODES = np.random.default_rng(20250117).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _white(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white space, that of more than one byte included."""
+    white = _SPACE[data]
+    two = np.flatnonzero(data[:-1] == 0xC2)
+    two = two[np.isin(data[two + 1], [0x85, 0xA0])]
+    white[two] = white[two + 1] = True
+    three = np.flatnonzero((data[:-2] >= 0xE1) & (data[:-2] <= 0xE3))
+    value = data[three].astype(np.int32) << 16 | data[three + 1].astype(np.int32) << 8 | data[three + 2]
+    three = three[np.isin(value, [0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080])]
+    white[three] = white[three + 1] = white[three + 2] = True
+    return white
+
+
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the parts of all texts of a step start.
+
+    A part ends before white space that follows something else, and before a single space that something
+    else follows; after letters or digits that another ASCII character follows; and after one white space
+    character other than a space.
+    """
+    begin = offsets[:-1][offsets[:-1] < offsets[1:]]
+    white = _white(data)
+    cut = np.zeros(len(data), dtype=bool)
+    before, now = data[:-1], data[1:]
+    cut[1:] = _SPACE[now] & ~white[:-1]
+    follows = np.append(~white[1:], False)
+    follows[begin[begin > 0] - 1] = False        # a text's last byte
+    cut |= (data == 0x20) & follows
+    cut[1:] |= _ASCII[now] & ((_LETTER[before] & ~_LETTER[now]) | (_DIGIT[before] & ~_DIGIT[now]))
+    lone = _SPACE[data] & (data != 0x20)
+    first = np.zeros(len(data), dtype=bool)
+    first[begin] = True
+    lone[1:] &= first[1:] | ~white[:-1]
+    cut[1:] |= lone[:-1] & ~white[1:]
+    return np.flatnonzero(cut | first)
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to ids without special tokens; their strings in a text are ordinary text."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task a core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}               # a part without its leading space: ids with it
-        self._tails: dict[str, bytes] = {}               # what follows a word up to the next space
+        # Known parts by rising hash, with the place and the number of their ids.
+        self._hashes, self._places, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
 
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        out = []
+    def _new_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [], []
         for i in range(0, len(parts), 4096):
-            found = self._tokenizer.encode_batch_fast(parts[i:i + 4096], add_special_tokens=False)
-            out += [array("I", e.ids).tobytes() for e in found]
-        return out
-
-    def _learn(self, parts: set[str]) -> list[str]:
-        """Add parts, and the words in them, to the known ones; returns all that was added."""
-        known, tails, cut, ends = self._known, self._tails, {}, set()
-        for part in parts:
-            if part.isalpha():
-                continue
-            head, line_end, line = part.partition("\n")
-            word = head.rstrip(_PUNCTUATION)
-            if word != part and word[-1:].isalpha():
-                cut[part] = word, head[len(word):], line_end + line
-                ends.update(cut[part][1:])
-        words = list({word for word, _, _ in cut.values()}.union(parts.difference(cut)).difference(known))
-        known.update(zip(words, self._ids([" " + word for word in words])))
-        if len(tails) > KEPT_PARTS // 4:
-            tails.clear()
-        ends = list(ends.difference(tails))
-        tails.update(zip(ends, self._ids(ends)))
-        known.update({part: known[word] + tails[mark] + tails[line] for part, (word, mark, line) in cut.items()})
-        return [*words, *cut]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text; a null or empty text has none."""
-        known, cut, new, odd = self._known, [], set(), {}
-        for i, text in enumerate(texts):
-            if not text:
-                cut.append(())
-            elif _AFTER_SPACE.search(text):
-                cut.append(())
-                odd[i] = [text] if _CONTROLS.search(text) else _PARTS.findall(text)
-            else:
-                first, *rest = text.split(" ")
-                cut.append(rest)
-                new.update(rest)
-                odd[i] = [first] if first else []
-        whole = list({part for parts in odd.values() for part in parts})
-        whole = dict(zip(whole, self._ids(whole)))
-        new.difference_update(known)
-        new = self._learn(new)
-        out = [b"".join(map(whole.__getitem__, odd.get(i, ()))) + b"".join(map(known.__getitem__, rest))
-               for i, rest in enumerate(cut)]
-        if len(known) > KEPT_PARTS:
-            for part in new:
-                known.pop(part, None)
-        return out
+            for found in self._tokenizer.encode_batch_fast(parts[i:i + 4096], add_special_tokens=False):
+                own = found.ids
+                ids += own
+                sizes.append(len(own))
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a step, each ended by ``end_id``, and where each text's ids start and the last end."""
+        starts = part_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes = slice_hashes(data, starts, ends, _CODES)
+        for i in np.flatnonzero(ends - starts > LONG_PART).tolist():
+            hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest())
+        order = np.argsort(hashes)
+        change = np.ones(len(order), dtype=bool)
+        change[1:] = hashes[order[1:]] != hashes[order[:-1]]
+        one = order[change]
+        distinct = hashes[one]
+
+        known, places, sizes, ids = self._hashes, self._places, self._sizes, self._ids
+        at = np.searchsorted(known, distinct)
+        new = np.append(known, np.uint64(0))[at] != distinct
+        new |= at == len(known)
+        if new.any():
+            texts = [data[s:e].tobytes().decode() for s, e in zip(starts[one[new]].tolist(), ends[one[new]].tolist())]
+            more, n = self._new_ids(texts)
+            places = np.insert(places, at[new], len(ids) + np.cumsum(n) - n)
+            sizes, known, ids = np.insert(sizes, at[new], n), np.insert(known, at[new], distinct[new]), np.concatenate([ids, more])
+            if len(known) <= KEPT_PARTS:
+                self._hashes, self._places, self._sizes, self._ids = known, places, sizes, ids
+            at = np.searchsorted(known, distinct)
+
+        part = np.empty(len(order), dtype=np.int64)
+        part[order] = at[np.cumsum(change) - 1]
+        count = sizes[part]
+        stops = np.cumsum(count)
+        every = ids[np.repeat(places[part] - (stops - count), count) + np.arange(stops[-1] if len(stops) else 0)]
+        bounds = np.concatenate([[0], stops])[np.searchsorted(starts, offsets)]
+        return np.insert(every, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
 
 
 @lru_cache(maxsize=2)

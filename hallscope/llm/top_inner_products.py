@@ -82,13 +82,14 @@ def top_inner_products(rows: DataFrame, is_query: str, k: int = 20, id_col: str
     Components count as ``floor(scale * x)``.  ``is_query`` is an SQL condition on ``rows``.  Returns
     ``query_id, rank`` (from 1)``, vec_id, score``; equal scores go by the smaller id, and a query has
     fewer results where there are fewer rows.  Null vectors and those with null or non-finite
-    components take no part; shorter vectors count as ending in zeros.  Repeated rows of one id are
-    one row.
+    components take no part; shorter vectors count as ending in zeros.  Rows that repeat an id and its
+    vector are one row.  Different vectors of one id are candidates of their own, and as a query the id has
+    the best matches of all its vectors; either way a match can then name the same id again.
     """
     rows = rows.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.expr(f"coalesce({is_query}, false)").alias("asks"),
                        F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
-    rows = materialize(rows.dropDuplicates(["id"]), "search-rows")
+    rows = materialize(rows.dropDuplicates(["id", "v"]), "search-rows")
     n, asked, width = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("v"))).first()
     shards, blocks = -(-n // SHARD_ROWS) or 1, -(-(asked or 0) // BLOCK_QUERIES) or 1
     packed = lambda df, groups, name: materialize(df.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias(name))
@@ -106,6 +107,7 @@ def top_inner_products(rows: DataFrame, is_query: str, k: int = 20, id_col: str
                 if known is not None and len(known):
                     at = np.searchsorted(own, known.field("id").to_numpy())
                     least[at] = known.field("least").to_numpy()
+                    least = least[np.searchsorted(own, own)]   # all vectors of an id share its score
                 q, r, s = search_tree(matrix(points.field("v"), width), ids, matrix(asking.field("v"), width), own, least, k)
                 yield pa.record_batch({"query_id": pa.array(own[q], pa.int64()), "vec_id": pa.array(ids[r], pa.int64()),
                                        "score": pa.array(s.astype(np.int64))})

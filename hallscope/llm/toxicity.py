@@ -159,12 +159,14 @@ def _places(which: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[n
 
 
 def fit_network(sample: pa.Table, rounds: int = ROUNDS) -> Network | None:
-    """Train on ``text, label, weight``; None without texts of both labels."""
+    """Train on ``text, label, weight``; None without texts of both labels or without any letter in them."""
     label = sample.column("label").to_numpy().astype(np.float32)
     if len(set(label.tolist())) < 2:
         return None
     _, data, offsets = next(text_steps(sample.column("text"), 1 << 62))
     known, letters, begin, size, which, first = _distinct_words(data, offsets)
+    if not len(known):
+        return None
     text = np.repeat(np.arange(len(label)), np.diff(first))
     texts = np.bincount(np.unique(which.astype(np.int64) * len(label) + text) // len(label), minlength=len(known))
     net = Network(known[texts >= SEEN_TEXTS])
@@ -225,7 +227,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, unseen: Column, id_col: s
 
     Learns from at most ``per_class`` texts of each label, none of them ``unseen``; every window of
     every text is scored.  An empty or null text is scored as one empty window.  A ``score`` column in
-    ``docs`` is replaced.  Without labels of both kinds every score is 0.5.
+    ``docs`` is replaced.  Without labels of both kinds, or letters in
+    the texts that have them, every score is 0.5.
     """
     net = fit_network(labelled_sample(docs, labels, "toxic", unseen, id_col, text_col, per_class))
     return add_text_score(docs, text_col, lambda data, offsets: score_texts(net, data, offsets) if net else None)

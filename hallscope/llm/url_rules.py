@@ -1,6 +1,6 @@
 """Allow and block rules for URLs, matched by one sorted sweep.
 
-A host is written with its labels reversed (``com,example,blog,``), so a domain and all its
+A host is written with its labels reversed (``com/example/blog/``; no host holds a slash), so a domain and all its
 subdomains are one interval of the sorted hosts, and intervals are nested or apart.  Rules and
 URLs are sorted together; while the sweep passes, the last rule host seen at each number of
 labels forms a stack, and an entry is active as long as its key starts the current host.
@@ -20,7 +20,7 @@ SWEEP_ROWS = 100_000   # about as many URLs share a sweep; the rules are in ever
 
 
 def _reversed_host(host):
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 def split_url(urls: DataFrame, url_col: str = "url") -> DataFrame:

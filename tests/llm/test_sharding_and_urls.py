@@ -36,7 +36,8 @@ def test_no_rows_no_shards(spark):
 
 URLS = ["https://a.EXAMPLE.net/en/1", "https://a.example.net/de/1", "https://example.net/en", "http://x.example.com/de/?q=/fr/",
         "http://notexample.com/de/1", "http://x.org/fr/2#top", "http://x.org", None, "", "no scheme/de/", "http://net/", "https://net?x",
-        "ftp://b.a.example.com/de/x://y", "https://EXAMPLE.com:80/de/", "https://example.com./de/"]
+        "ftp://b.a.example.com/de/x://y", "https://EXAMPLE.com:80/de/", "https://example.com./de/",
+        "http://example,foo.com/de/x", "http://net,a/x", "http://a,b.example.com/de/"]
 
 
 def rule_of(url, rules):

@@ -4,11 +4,14 @@ import math
 import os
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from hallscope.llm import packing, token_files
+from hallscope.llm.hashing import text_steps
 from hallscope.llm.tokens import Encoder, tokenizer_path
 
 # Made-up texts with the white space and control characters that decide where a text may be cut.
@@ -16,10 +19,15 @@ TEXTS = ["The cat  sat.", "", None, " lead", "trail ", "a\n b\n\n  c", "x\t y \t
          "é\u00a0 ß \u3000 日本 語", "   ", "\n", "a" * 5000, "word " * 3000, "1 22  333 $% ^&", "the end.\nNext, one!! a|b x%%%\n\ny z.\n", "a ²,³ ab's, c.'ll .", "The cat  sat."]
 
 
-def whole_ids(text):
+@lru_cache
+def whole_tokenizer():
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def whole_ids(text):
+    return whole_tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def packed_bytes(ids):
@@ -27,9 +35,15 @@ def packed_bytes(ids):
 
 
 def test_parts_encode_like_whole_texts():
-    encoder = Encoder(tokenizer_path("byte_bpe_50k.json"))
-    for _ in range(2):   # the second pass finds its parts among the known ones
-        assert encoder.encode(TEXTS) == [packed_bytes(whole_ids(t)) for t in TEXTS]
+    encoder, draw = Encoder(tokenizer_path("byte_bpe_50k.json")), np.random.default_rng(8)
+    bits = ["a", "Bc", "é", "日", "1", "23", "²", "'s", "'", "’", ",", "-", "\n", "\r\n", "\t", " ", "  ", "\u00a0", "\u3000", "\u2003", "\x85",
+            "\x1c", "\u200b", "😀", "<|endoftext|>", "'ll", "«"]
+    mixed = ["".join(draw.choice(bits, draw.integers(0, 12))) for _ in range(20_000)]
+    for texts in (TEXTS, mixed, mixed[:5], TEXTS):   # later passes find parts among the known ones
+        for _, data, offsets in text_steps(pa.array(texts, pa.string()), 50_000):
+            ids, ends = encoder.encode(data, offsets, 0)
+            for i, (start, stop) in enumerate(zip(offsets[:-1], offsets[1:])):
+                assert ids[ends[i]:ends[i + 1]].tolist() == [*whole_ids(data[start:stop].tobytes().decode()), 0]
 
 
 def test_token_files_hold_every_document_in_order(spark, tmp_path):
@@ -95,5 +109,20 @@ def test_local_search_empties_a_sequence():
     assert len(set(place.tolist())) == 2
 
 
+def test_local_search_exchanges_short_pieces():
+    # The pair that lets another piece in is beyond a sequence's longest pieces.
+    draw = np.random.default_rng(1)
+    for _ in range(20):
+        lengths = draw.integers(1, 40, 60)
+        place = packing.pack_lengths(lengths, 100)
+        assert np.bincount(place, lengths).max() <= 100 and len(set(place.tolist())) <= -(-lengths.sum() // 100) + 1
+
+
+def test_packing_replaces_columns_named_like_its_own(spark):
+    pieces = spark.range(5).selectExpr("id as doc_id", "7L as length", "'x' as sequence_id", "1 as offset", "2 as _group", "3 as other")
+    rows = packing.pack(pieces, 20).collect()
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 5 and {r.other for r in rows} == {3}
+
+
 def test_packing_an_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long")).count() == 0
