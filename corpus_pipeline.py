@@ -38,14 +38,17 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates.
 
-    Rows that repeat both id and text are one document.
+    A document is known by its id and its text, so different texts that share an id, or have none, are
+    judged apart.  Rows that repeat both are one document.
     """
-    groups = materialize(ngram_jaccard_groups(docs), "groups")
-    others = bounded_broadcast(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = bounded_broadcast(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_document", key)
+    groups = materialize(ngram_jaccard_groups(keyed, "_document"), "groups")
+    others = bounded_broadcast(groups.where("_document <> component_id").select("_document").distinct())
+    kept = keyed.join(others, "_document", "left_anti")
+    repeated = bounded_broadcast(groups.groupBy("_document").count().where("count > 1").select("_document"))
+    return kept.join(repeated, "_document", "left_anti").unionByName(
+        kept.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
