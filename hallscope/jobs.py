@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hallscope.functions.calendar import with_calendar
-from hallscope.functions.odds import with_odds as add_odds
+from hallscope.functions.odds import exact_odds, with_odds as add_odds
 from hallscope.operators import aggregates as agg
 from hallscope.operators import filters, history, search, windows
 from hallscope.operators import pages as pg
@@ -382,6 +382,17 @@ def next_day_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extensions.next_day_scores(prepared(spark, data_dir), SCORE_AS_OF)
 
 
+def score_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the units that the next-day scoring favoured each day did hit more often."""
+    return extensions.score_backtest(facts(spark, data_dir))
+
+
+def memo_tip_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the models named in each store-day's memo did, the latest memo edits applied."""
+    edited = memo_src.upsert_memos(memos(spark, data_dir), read_table(spark, data_dir, "memo_edits"))
+    return extensions.memo_tip_results(prepared(spark, data_dir), edited)
+
+
 def late_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_lines.late_file_audit(unit_rows(spark, data_dir))
 
@@ -412,17 +423,13 @@ def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
 
 
-def _parsed(spark: SparkSession, data_dir: str, shared: bool = False):
-    """(usable pages without html, parsed elements); ``shared`` materializes the parse once."""
-    usable = pg.usable_pages(crawl_pages(spark, data_dir))
-    elements = pg.page_elements(usable)
-    if shared:
-        elements = materialize(elements, "page-elements")
-    return usable.drop("html"), elements
+def _parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(usable pages, parsed elements) from one pass over the page bodies."""
+    return pg.parsed_crawl(crawl_pages(spark, data_dir))[:2]
 
 
 def usable_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.usable_pages(crawl_pages(spark, data_dir), with_html=False)
+    return pg.usable_pages(crawl_pages(spark, data_dir))
 
 
 def filter_time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +446,7 @@ def page_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable, elements = _parsed(spark, data_dir, shared=True)
+    usable, elements = _parsed(spark, data_dir)
     chain = pg.page_chain(hall_catalog(spark, data_dir), usable, elements)
     return pg.infer_link_years(chain, pg.dated_links(elements), CRAWL_YEAR)
 
@@ -486,19 +493,19 @@ def _merged_bonus(spark: SparkSession, data_dir: str, elements: DataFrame) -> Da
 
 
 def merge_bonus_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    elements = _parsed(spark, data_dir, shared=True)[1]
+    elements = _parsed(spark, data_dir)[1]
     return _merged_bonus(spark, data_dir, elements)
 
 
 def attach_bonus_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    elements = _parsed(spark, data_dir, shared=True)[1]
+    elements = _parsed(spark, data_dir)[1]
     out = crawl.attach_bonus(pg.unit_table_rows(elements), _merged_bonus(spark, data_dir, elements))
     return out.select("url", "row_pos", "unit_cell", "bb", "rb", "combined_raw")
 
 
 def _ingest_pages(spark: SparkSession, data_dir: str):
     """(selected links, produced rows), both materialized, from one parse of the pages."""
-    usable, elements = _parsed(spark, data_dir, shared=True)
+    usable, elements = _parsed(spark, data_dir)
     selected, rows = crawl.ingest_pages(usable, elements, hall_catalog(spark, data_dir),
                                         read_table(spark, data_dir, "detail_targets"), facts(spark, data_dir),
                                         CRAWL_START, CRAWL_END, CRAWL_YEAR)
@@ -518,3 +525,37 @@ def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     selected, rows = _ingest_pages(spark, data_dir)
     return crawl.ingest_summary(selected, rows, facts(spark, data_dir))
+
+
+def _stored_reports(spark: SparkSession, data_dir: str):
+    """(links of stored days with their report pages, all facts, elements), facts and links written once."""
+    usable, elements = _parsed(spark, data_dir)
+    stored = materialize(facts(spark, data_dir), "stored-facts")
+    links = pg.with_report_url(crawl.report_links(usable, elements, hall_catalog(spark, data_dir), CRAWL_START, CRAWL_END, CRAWL_YEAR))
+    return materialize(crawl.stored_links(links, stored), "stored-links"), stored, elements
+
+
+def page_file_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that the stored daily files and the site's own report pages do not agree on."""
+    links, stored, elements = _stored_reports(spark, data_dir)
+    return crawl.page_file_check(links, pg.unit_table_rows(elements), stored)
+
+
+def crawl_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages still to fetch for the store-days that are not stored yet."""
+    fetched = crawl_pages(spark, data_dir)
+    usable, elements, bodies = pg.parsed_crawl(fetched)
+    links = crawl.report_links(usable, elements, hall_catalog(spark, data_dir), CRAWL_START, CRAWL_END, CRAWL_YEAR)
+    todo = pg.with_report_url(crawl.pending_days(links, facts(spark, data_dir)))
+    return crawl.crawl_gaps(todo, elements, read_table(spark, data_dir, "detail_targets"), usable, fetched, bodies)
+
+
+def bonus_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bonus counts found for stored units that lack them; the repaired facts are written as a new table."""
+    links, stored, elements = _stored_reports(spark, data_dir)
+    rows = crawl.attach_bonus(pg.unit_table_rows(elements), _merged_bonus(spark, data_dir, elements))
+    found = materialize(crawl.missing_bonus(stored, links, rows), "found-bonus")
+    daily_lines.write_by_month(crawl.with_found_bonus(stored, found), f"{fresh_dir(spark, 'repaired')}/facts")
+    repaired = crawl.with_found_bonus(stored.join(found.select(*crawl.UNIT_DAY), crawl.UNIT_DAY, "left_semi"), found)
+    graded_rows = prepare.with_grape(repaired.withColumn("reg_odds", exact_odds("games", "rb")), read_table(spark, data_dir, "payout_specs"))
+    return graded_rows.select(*crawl.UNIT_DAY, "model", "net", "games", "bb", "rb", "combined_raw", "reg_odds", "grape_odds", "shown", "tier")

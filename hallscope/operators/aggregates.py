@@ -110,7 +110,7 @@ def strongest_tail(tails: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def _model_view(stats: DataFrame) -> DataFrame:
+def model_view(stats: DataFrame) -> DataFrame:
     return stats.select(
         "store", "biz_date", "model",
         _ratio(F.col("sum_net"), F.col("units")).alias("mean_net"),
@@ -123,7 +123,7 @@ def _model_view(stats: DataFrame) -> DataFrame:
 
 def model_day_stats(facts: DataFrame) -> DataFrame:
     """Per store, date and model (a null model is a group)."""
-    return _model_view(_group_stats(facts, ["store", "biz_date", "model"]))
+    return model_view(_group_stats(facts, ["store", "biz_date", "model"]))
 
 
 # Badge rules, first match (exact means):

@@ -6,7 +6,8 @@ turns each page into flat element rows:
 
 * ``a``     - one per anchor in document order: text, href and class tokens
 * ``table`` - one per table in document order: the texts of all its ``th`` cells
-* ``error`` - instead of all others, for a page that cannot be parsed
+* ``error`` - instead of these, for a page that cannot be parsed
+* ``page``  - one per page, or ``blocked`` alone for a page without a body to parse
 * ``tr``    - one per (table, row): the row's cell texts and the link of the
               first anchor inside its first cell, resolved against the page URL
 
@@ -34,7 +35,7 @@ from hallscope.session import materialize
 # executors need only the standard library and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ELEMENT_SCHEMA = ("url string, kind string, pos int, row_pos int, texts array<string>, "
+ELEMENT_SCHEMA = ("page_id long, url string, kind string, pos int, row_pos int, texts array<string>, "
                   "href string, classes array<string>, has_anchor boolean, link string")
 
 # A page blocked by the site's bot protection answers 200 with one of these texts.
@@ -124,12 +125,13 @@ def parse_page(url: str, html: str) -> list[tuple]:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["url", "kind", "pos", "row_pos", "texts", "href", "classes", "has_anchor", "link"]
+    columns = ["page_id", "url", "kind", "pos", "row_pos", "texts", "href", "classes", "has_anchor", "link"]
     for batch in batches:
         rows = []
-        for url, html in zip(batch["url"], batch["html"]):
+        for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
+            rows.append((page_id, url, "page" if html is not None else "blocked", 0, None, [], None, None, None, None))
             for e in parse_page(url, html):
-                rows.append((url, *e))
+                rows.append((page_id, url, *e))
         frame = pd.DataFrame(rows, columns=columns)
         frame["pos"] = frame["pos"].astype("int32")
         frame["row_pos"] = frame["row_pos"].astype("Int32")
@@ -142,26 +144,44 @@ def rejected_pages(elements: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """Parse ``(url, html)`` rows into element rows; the html column is dropped right here."""
-    return pages.select("url", "html").mapInPandas(_parse_batches, ELEMENT_SCHEMA)
+    """Parse ``(page_id, url, html)`` rows into element rows; the html column is dropped right here."""
+    return pages.select("page_id", "url", "html").mapInPandas(_parse_batches, ELEMENT_SCHEMA)
 
 
 # ---------------------------------------------------------------- fetched pages
 
-def usable_pages(crawl: DataFrame, with_html: bool = True) -> DataFrame:
-    """One usable fetch per URL: status 200, no block marker; the latest fetch wins (ties: greatest id).
+def _has_body() -> F.Column:
+    return (F.col("status") == 200) & F.col("html").isNotNull()
 
-    The winner is chosen on fixed-width columns only (a hash aggregate); page
-    bodies are then fetched by id, so HTML never passes through a sort.
+
+def _is_blocked() -> F.Column:
+    return F.greatest(*[F.col("html").contains(marker) for marker in BLOCK_MARKERS])
+
+
+def _latest_fetch(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each URL (ties: greatest id), from fixed-width columns and the hall's name."""
+    best = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "store")).alias("p"))
+    return best.select("url", "p.page_id", "p.store", "p.fetched_at")
+
+
+def usable_pages(crawl: DataFrame) -> DataFrame:
+    """One usable fetch per URL: status 200, no block marker; the latest fetch wins (ties: greatest id)."""
+    return _latest_fetch(crawl.where(_has_body() & ~_is_blocked()))
+
+
+def parsed_crawl(crawl: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(usable pages, their elements, fetches with a body), from a single pass over the page bodies.
+
+    Every unblocked body is parsed where it is read, also one fetched again later; the elements are written
+    once.  Which fetch of a URL counts is decided afterwards, so bodies are neither shuffled nor read again.
     """
-    html = F.col("html")
-    ok = (F.col("status") == 200) & html.isNotNull()
-    for marker in BLOCK_MARKERS:
-        ok = ok & ~html.contains(marker)
-    best = crawl.where(ok).groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("p"))
-    winners = best.select("url", F.col("p.page_id").alias("page_id"))
-    cols = ["page_id", "store", "fetched_at"] + (["html"] if with_html else [])
-    return crawl.select(*cols).join(bounded_broadcast(winners), "page_id").select("url", *cols)
+    blank = F.when(~_is_blocked(), F.col("html")).alias("html")
+    parsed = materialize(page_elements(crawl.where(_has_body()).select("page_id", "url", blank)), "page-elements")
+    fetches = parsed.where(F.col("kind").isin("page", "blocked")).select("page_id", (F.col("kind") == "blocked").alias("blocked"))
+    real = bounded_broadcast(fetches.where(~F.col("blocked")).select("page_id"))
+    usable = materialize(_latest_fetch(crawl.select("page_id", "url", "store", "fetched_at").join(real, "page_id", "left_semi")),
+                         "usable-pages")
+    return usable, parsed.join(bounded_broadcast(usable.select("page_id")), "page_id", "left_semi"), fetches
 
 
 # ---------------------------------------------------------------- anchors and index pages

@@ -59,6 +59,11 @@ KEYS = {
     "unit_setting_streaks": ["store", "unit_no", "first_date"],
     "new_machine_effect": ["store", "model"],
     "next_day_scores": ["store", "unit_no"],
+    "score_backtest": ["store", "month"],
+    "memo_tip_results": ["store", "biz_date", "model"],
+    "page_file_check": ["store", "biz_date", "unit_no"],
+    "crawl_gaps": ["store", "biz_date", "kind", "url"],
+    "bonus_backfill": ["store", "biz_date", "unit_no"],
     "event_day_lift": ["store"],
     "weekday_profile": ["store", "weekday", "week_of_month"],
     "setting_tier_counts": ["store", "biz_date", "model"],

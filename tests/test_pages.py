@@ -89,8 +89,8 @@ def test_nested_tables_and_open_tags_follow_the_document(spark):
 def test_malformed_pages_are_reported_and_others_go_on(spark):
     # Made-up pages: an impossible address, an unknown declaration, and a good one.
     table = "<table><tr><td><a href='{}'>x</a></td></tr></table>"
-    crawl = spark.createDataFrame([("u1", table.format("http://[x")), ("u2", "<![foo bar]>"), ("u3", table.format("/ok"))],
-                                  "url string, html string")
+    crawl = spark.createDataFrame([(1, "u1", table.format("http://[x")), (2, "u2", "<![foo bar]>"), (3, "u3", table.format("/ok"))],
+                                  "page_id long, url string, html string")
     elements = pages.page_elements(crawl)
     assert {r.url for r in pages.rejected_pages(elements).collect()} == {"u1", "u2"}
     assert [r.link for r in elements.where("kind = 'tr' and url = 'u3'").collect()] == ["/ok"]

@@ -222,7 +222,8 @@ DETAIL = """<table>
 def test_report_and_detail_pages(spark):
     base = "https://site.example/1/"
     # Pages invented for the test.
-    html = spark.createDataFrame([(base + "?kishu=all", REPORT), (base + "?kishu=a", DETAIL)], "url string, html string")
+    html = spark.createDataFrame([(1, base + "?kishu=all", REPORT), (2, base + "?kishu=a", DETAIL)],
+                                 "page_id long, url string, html string")
     elements = pages.page_elements(html)
     rows = pages.unit_table_rows(elements)
     assert sorted(r.cells[1] for r in rows.collect()) == ["101", "102番", "103"]
