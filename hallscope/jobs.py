@@ -19,7 +19,7 @@ from hallscope.operators import aggregates as agg
 from hallscope.operators import filters, history, search, windows
 from hallscope.operators import pages as pg
 from hallscope.plans import daily_report as report
-from hallscope.plans import crawl, extensions, prepare
+from hallscope.plans import crawl, dashboard, extensions, prepare
 from hallscope.session import fresh_dir, materialize
 from hallscope.sources import catalog as catalog_src
 from hallscope.sources import daily_lines, memos as memo_src
@@ -170,7 +170,8 @@ def filter_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_recent_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.filter_recent(prepared(spark, data_dir), RECENT_DAYS).select(*FILTER_COLUMNS)
+    latest = daily_lines.latest_days(unit_rows(spark, data_dir))
+    return filters.filter_recent(prepared(spark, data_dir), RECENT_DAYS, latest).select(*FILTER_COLUMNS)
 
 
 def filter_month_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,7 +404,8 @@ def export_labeled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = with_outcome(prepared(spark, data_dir, previous=True))
     out = fresh_dir(spark, "export")
     export_labeled(labeled, out)
-    return labeled.select("store", "biz_date", "unit_no", "net", "outcome")
+    exported = spark.read.schema(labeled.schema).option("header", True).csv(out)
+    return exported.select("store", "biz_date", "unit_no", "net", "outcome")
 
 
 def write_daily_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +414,22 @@ def write_daily_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_daily_files(facts(spark, data_dir), fresh_dir(spark, "daily"))
 
 
+def sync_public_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The halls' public copies with the days they lacked, written to a new target, and their differences from root."""
+    from hallscope.sources.sinks import sync_public_copy
+    return sync_public_copy(unit_rows(spark, data_dir), fresh_dir(spark, "public")).drop("written")
+
+
+def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_lines.quality_report(unit_rows(spark, data_dir))
+
+
+def dashboard_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's five reports on the lucky days of the last three months."""
+    return dashboard.dashboard_reports(graded(spark, data_dir), hall_catalog(spark, data_dir), memos(spark, data_dir),
+                                       dashboard.LUCKY_DAYS, fresh_dir(spark, "dashboard"))
+
+
 # ------------------------------------------------------------------ result-site pages
 
 CRAWL_START = dt.date(2025, 1, 1)

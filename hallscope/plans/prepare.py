@@ -98,14 +98,14 @@ def enrich(facts: DataFrame, maker_rules: DataFrame, previous: bool = True) -> D
 
 
 def prepare_facts(lines: DataFrame, maker_rules: DataFrame, previous: bool = True,
-                  start=None, end=None) -> DataFrame:
+                  start=None, end=None, keep=()) -> DataFrame:
     """Raw lines -> prepared facts.  With ``previous`` the de-duplication and the
     per-unit window share one shuffle on (store, unit_no).  A date range prunes
     the scan; it is refused together with ``previous``, whose values depend on
-    rows before the range."""
+    rows before the range.  ``keep`` names further columns of the lines to carry along."""
     if previous and (start is not None or end is not None):
         raise ValueError("previous observations need the full history; filter after preparing")
-    facts = ingest_daily_csv(lines, cluster_by_unit=previous, start=start, end=end)
+    facts = ingest_daily_csv(lines, cluster_by_unit=previous, start=start, end=end, keep=keep)
     return enrich(facts, maker_rules, previous)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Java regex with Unicode classes: \s also covers U+3000 and other Unicode spaces.
@@ -13,6 +14,16 @@ def strip_unicode(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines ``(line_no, line)`` of a catalog file; a missing file has none."""
+    try:
+        text = spark.read.text(path, wholetext=True)
+    except AnalysisException:
+        return spark.createDataFrame([], "line_no long, line string")
+    lines = text.select(F.posexplode(F.split(F.regexp_replace("value", "^\ufeff", ""), "\r?\n")).alias("line_no", "line"))
+    return lines.select((F.col("line_no") + 1).cast("long").alias("line_no"), "line")
+
+
 def parse_hall_catalog(lines: DataFrame) -> DataFrame:
     """One row per hall name; the line with the greatest ``line_no`` wins.
 

@@ -106,30 +106,37 @@ def dedup_unit_days(lines: DataFrame) -> DataFrame:
     return kept.select("row_ord", "store", "biz_date", "unit_raw")
 
 
-def ingest_daily_csv(lines: DataFrame, cluster_by_unit: bool = False, start=None, end=None) -> DataFrame:
+def latest_days(lines: DataFrame) -> DataFrame:
+    """Each store's latest business date (``store, latest``), from the names of its files alone."""
+    return chosen_lines(lines.select("store", "folder", "file_name")).groupBy("store").agg(F.max("biz_date").alias("latest"))
+
+
+def ingest_daily_csv(lines: DataFrame, cluster_by_unit: bool = False, start=None, end=None, keep=()) -> DataFrame:
     """Clean unit-day facts: valid files, folder shadowing, parsed numbers, last line per unit number.
 
     ``cluster_by_unit`` hash-partitions on ``(store, unit_no)`` before the
     de-duplication so that a following per-unit window reuses the same
     partitioning instead of shuffling the facts a second time.  ``start`` and
-    ``end`` keep only business dates in that range, pruning the scan.
+    ``end`` keep only business dates in that range, pruning the scan.  ``keep`` names
+    further columns of the lines that the facts shall have.
     """
-    return clean_and_keep_last(chosen_lines(lines, start, end), cluster_by_unit)
+    return clean_and_keep_last(chosen_lines(lines, start, end), cluster_by_unit, keep)
 
 
-def clean_and_keep_last(chosen: DataFrame, cluster_by_unit: bool = False) -> DataFrame:
+def clean_and_keep_last(chosen: DataFrame, cluster_by_unit: bool = False, keep=()) -> DataFrame:
     """Parse the numbers of already chosen, dated lines and keep the last line per unit number."""
     cleaned = chosen.select(
         "store", "biz_date", "model",
         *[clean_number(src).alias(dst) for dst, src in NUMBER_COLUMNS.items()],
-        "combined_raw", has_bonus_data().alias("has_bonus_data"), "row_ord")
+        "combined_raw", has_bonus_data().alias("has_bonus_data"), "row_ord", *keep)
     if cluster_by_unit:
         cleaned = cleaned.repartition("store", "unit_no")
     payload = ["row_ord", "model", "net", "games", "bb", "rb", "combined", "combined_raw", "has_bonus_data"]
+    more = [F.max_by(c, "row_ord").alias(c) for c in keep]   # maps have no order, so they cannot join the payload
     kept = (cleaned.groupBy("store", "biz_date", "unit_no")
-            .agg(F.max(F.struct(*payload)).alias("_k")))
+            .agg(F.max(F.struct(*payload)).alias("_k"), *more))
     return kept.select(*[F.col(c) if c in ("store", "biz_date", "unit_no") else F.col(f"_k.{c}").alias(c)
-                         for c in FACT_COLUMNS])
+                         for c in FACT_COLUMNS], *keep)
 
 
 def with_month(facts: DataFrame) -> DataFrame:
@@ -164,6 +171,43 @@ def late_file_audit(lines: DataFrame) -> DataFrame:
         F.max(delay).cast("int").alias("max_delay_days"))
 
 
+# A payout percent is off if it differs by more than this from the one that net and games give.
+PAYOUT_TOLERANCE = "0.1"
+MEDALS_PER_GAME = 3
+
+
+def _lacks_digit(column: str):
+    return F.coalesce(~F.col(column).rlike("[0-9０-９]"), F.lit(True))
+
+
+def quality_report(lines: DataFrame) -> DataFrame:
+    """Per store and kind of defect: affected lines and days of the files in use, and the share of lines.
+
+    Footers and repeated units count too, and a line can have several defects.  The payout percent is
+    checked in decimals: with p percent of ``m`` medals put in, it is off if ``|p m - 100 (m + net)| > 0.1 m``.
+    """
+    put_in = (F.col("games") * MEDALS_PER_GAME).cast("decimal(12,0)")
+    percent = F.when(F.col("payout_raw").rlike(r"^-?[0-9]+(\.[0-9]+)?%$"), F.expr("substring(payout_raw, 1, length(payout_raw) - 1)"))
+    gap = F.abs(percent.try_cast("decimal(24,8)") * put_in - (put_in + F.col("net").cast("decimal(18,0)")) * 100)
+    defects = {
+        "no_model": F.coalesce(F.regexp_replace("model", r"(?U)\s", "") == "", F.lit(True)),
+        "no_unit": F.col("unit_no") <= 0,
+        "no_net": _lacks_digit("net_raw"),
+        "no_games": _lacks_digit("games_raw"),
+        "no_bonus": ~has_bonus_data(),
+        "payout_off": (F.col("games") > 0) & F.coalesce(gap > F.lit(PAYOUT_TOLERANCE).cast("decimal(2,1)") * put_in, F.lit(False)),
+    }
+    cleaned = chosen_lines(lines).withColumns({name: clean_number(f"{name}_raw".replace("unit_no", "unit")) for name in ("unit_no", "net", "games")})
+    units = cleaned.groupBy("store", "biz_date", "unit_no").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(test).alias(name) for name, test in defects.items()])
+    names = [*defects, "repeated_unit"]       # all lines of a unit but the last are repeated
+    days = units.withColumn("repeated_unit", F.col("lines") - 1).groupBy("store", "biz_date").agg(*[F.sum(c).alias(c) for c in ["lines", *names]])
+    stores = days.groupBy("store").agg(F.sum("lines").alias("_all"), *[
+        F.struct(F.lit(c).alias("defect"), F.sum(c).alias("lines"), F.count_if(F.col(c) > 0).alias("days")).alias(c) for c in names])
+    return stores.select("store", "_all", F.inline(F.array(*names))).select(
+        "store", "defect", "lines", "days", (F.col("lines") / F.col("_all")).alias("share"))
+
+
 # ---------------------------------------------------------------- the same rules in SQL (DuckDB), for tests
 # The same rules in SQL over the raw tables, used by the tests as an independent
 # statement of what the Spark plans compute.
@@ -173,6 +217,9 @@ def _clean(col: str) -> str:
     return clean_number_sql(col)
 
 
+# The cleaned numbers of a line.
+NUMBERS_SQL = ", ".join(f"{_clean(source)} AS {name}" for name, source in NUMBER_COLUMNS.items())
+
 FACTS_CTE = f"""
 dated AS (
   SELECT *, CASE WHEN regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.csv')
@@ -222,3 +269,21 @@ SELECT store, count(*) AS files,
        count(*) FILTER (WHERE written_at >= CAST(biz_date + INTERVAL 2 DAY AS TIMESTAMP)) AS late_files,
        CAST(max(CAST(written_at AS DATE) - biz_date) AS INTEGER) AS max_delay_days
 FROM files GROUP BY store"""
+
+
+_DEFECTS_SQL = {
+    "no_model": "model IS NULL OR regexp_full_match(model, '[\\s\\x{3000}\\x{a0}]*')",
+    "no_unit": "unit_no <= 0",
+    "no_net": "net_raw IS NULL OR NOT regexp_matches(net_raw, '[0-9０-９]')",
+    "no_games": "games_raw IS NULL OR NOT regexp_matches(games_raw, '[0-9０-９]')",
+    "no_bonus": "bb_raw IS NULL OR rb_raw IS NULL OR bb_raw = '-' OR rb_raw = '-'",
+    "repeated_unit": "row_ord < max(row_ord) OVER (PARTITION BY store, biz_date, unit_no)",
+    "payout_off": """games > 0 AND regexp_full_match(payout_raw, '-?[0-9]+(\\.[0-9]+)?%')
+      AND abs(TRY_CAST(rtrim(payout_raw, '%') AS DECIMAL(18,6)) * 3 * games - 100 * (3 * games + net)) * 10 > 3 * games""",
+}
+QUALITY_REPORT_SQL = "WITH " + FACTS_CTE + f"""
+, numbered AS (SELECT *, {NUMBERS_SQL} FROM chosen),
+  marked AS (SELECT store, biz_date, {', '.join(f'coalesce({test}, false) AS {name}' for name, test in _DEFECTS_SQL.items())} FROM numbered)
+""" + " UNION ALL ".join(f"""
+SELECT store, '{name}' AS defect, count(*) FILTER (WHERE {name}) AS lines, count(DISTINCT biz_date) FILTER (WHERE {name}) AS days,
+       CAST(count(*) FILTER (WHERE {name}) AS DOUBLE) / count(*) AS share FROM marked GROUP BY store""" for name in _DEFECTS_SQL)

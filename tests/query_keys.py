@@ -59,6 +59,10 @@ KEYS = {
     "unit_setting_streaks": ["store", "unit_no", "first_date"],
     "new_machine_effect": ["store", "model"],
     "next_day_scores": ["store", "unit_no"],
+    "sync_public_data": ["store", "biz_date"],
+    "quality_report": ["store", "defect"],
+    "report_from_files": ["store", "biz_date"],
+    "dashboard_reports": ["store", "report"],
     "score_backtest": ["store", "month"],
     "memo_tip_results": ["store", "biz_date", "model"],
     "page_file_check": ["store", "biz_date", "unit_no"],
