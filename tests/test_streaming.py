@@ -59,6 +59,23 @@ def test_stream_stores_each_day_once_across_restarts(spark):
     assert totals == {"2024-12-31": (1, 7), "2025-01-01": (1, 11), "2025-01-02": (1, 20)}
 
 
+def test_a_batch_reads_only_the_months_it_touches(spark, monkeypatch):
+    source, target, checkpoint = (fresh_dir(spark, "t-src"), fresh_dir(spark, "t-dst"), fresh_dir(spark, "t-ck"))
+    read, plain = [], incremental.read_parts
+    monkeypatch.setattr(incremental, "read_parts", lambda session, table, parts, schema: (
+        read.append((table.removeprefix(target), parts)), plain(session, table, parts, schema))[1])
+    for month in range(1, 5):
+        row = (month, "s", "root", f"2024-{month:02d}-05.csv", 1, "m", "1", str(month), "100", "-", "-", "-", None, T(2024, month, 6))
+        _arrive(spark, source, f"m{month}", [row], month)
+        read.clear()
+        incremental.ingest_incremental(spark, source, target, checkpoint, 1)
+        assert ("/state/done", [f"month=2024-{month:02d}"]) in read
+        assert [parts for table, parts in read if table == "/facts"] == [[f"batch_id={month - 1}"]]
+    assert incremental.stored_totals(spark, target).count() == 4
+    # No hall has a public copy, so there is no state about them.
+    assert not os.path.exists(_local(target) + "/state/public") or not [d for d in os.listdir(_local(target) + "/state/public") if "=" in d]
+
+
 def test_public_copy_shadows_root_files_arriving_after_it(spark):
     source, target, checkpoint = (fresh_dir(spark, "t-src"), fresh_dir(spark, "t-dst"), fresh_dir(spark, "t-ck"))
     _arrive(spark, source, "b1", [_line(1, "s", "root", 1, 101, 1, T(2025, 1, 2, 8)),
