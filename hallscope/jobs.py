@@ -12,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hallscope.functions.calendar import with_calendar
 from hallscope.functions.odds import exact_odds, with_odds as add_odds
 from hallscope.operators import aggregates as agg
-from hallscope.operators import filters, history, search, windows
+from hallscope.operators import effects, event_rules, filters, history, search, windows
 from hallscope.operators import pages as pg
 from hallscope.plans import daily_report as report
-from hallscope.plans import crawl, dashboard, extensions, prepare
+from hallscope.plans import crawl, dashboard, extensions, nightly, prepare
 from hallscope.session import fresh_dir, materialize
 from hallscope.sources import catalog as catalog_src
 from hallscope.sources import daily_lines, memos as memo_src
@@ -276,6 +277,16 @@ def event_day_lift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.event_day_lift(prepared(spark, data_dir), hall_catalog(spark, data_dir))
 
 
+def announced_event_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the event days that halls announce pay better than their other days."""
+    return event_rules.announced_event_results(facts(spark, data_dir), hall_catalog(spark, data_dir))
+
+
+def adjusted_payouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How generous each hall is whatever machines it has, and each machine wherever it stands."""
+    return effects.adjusted_payouts(facts(spark, data_dir))
+
+
 def net_quantiles_by_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.net_quantiles_by_model(prepared(spark, data_dir))
 
@@ -540,6 +551,15 @@ def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def nightly_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly crawled days taken in or refused, with the daily report on those taken in."""
+    lines = unit_rows(spark, data_dir)
+    public = daily_lines.with_file_date(lines).where((F.col("folder") == daily_lines.PUBLIC_FOLDER) & F.col("biz_date").isNotNull())
+    return nightly.nightly_update(_ingest_pages(spark, data_dir)[1], facts(spark, data_dir), public.select("store").distinct(),
+                                  read_table(spark, data_dir, "maker_rules"), hall_catalog(spark, data_dir), memos(spark, data_dir),
+                                  fresh_dir(spark, "nightly"))
+
+
 def ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     selected, rows = _ingest_pages(spark, data_dir)
     return crawl.ingest_summary(selected, rows, facts(spark, data_dir))

@@ -28,16 +28,22 @@ MIN_COVERAGE = 0.8
 LOOKBACK_DAYS = 30
 
 
-def coverage_gate(facts: DataFrame, min_ratio: float = MIN_COVERAGE, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+def coverage_gate(facts: DataFrame, min_ratio: float = MIN_COVERAGE, lookback: int = LOOKBACK_DAYS,
+                  days: DataFrame | None = None) -> DataFrame:
     """Per store-day: units, distinct units of the prior ``lookback`` days, ratio and verdict.
 
+    Days without units are left out, except those that ``days(store, biz_date)`` names.
+
     A sighting of a unit on day x makes it "recently seen" on days x+1 .. x+lookback.
     Merging each unit's overlapping intervals and turning them into +1/-1 events
     gives, after a running sum over one row per store and day, the number of
     distinct units seen in every window, without a range self-join.
     """
     units = facts.where(F.col("unit_no") > 0).select("store", "biz_date", "unit_no").distinct()
-    day_units = units.groupBy("store", "biz_date").agg(F.count(F.lit(1)).alias("units"))
+    counted = units.select("store", "biz_date", F.lit(1).alias("_one"))
+    if days is not None:
+        counted = counted.unionByName(days.select("store", "biz_date", F.lit(0).alias("_one")))
+    day_units = counted.groupBy("store", "biz_date").agg(F.sum("_one").alias("units"))
 
     w = Window.partitionBy("store", "unit_no").orderBy("biz_date")
     prev = F.lag("biz_date").over(w)

@@ -63,6 +63,9 @@ KEYS = {
     "quality_report": ["store", "defect"],
     "report_from_files": ["store", "biz_date"],
     "dashboard_reports": ["store", "report"],
+    "nightly_update": ["store", "biz_date"],
+    "announced_event_results": ["store", "rule"],
+    "adjusted_payouts": ["kind", "name"],
     "score_backtest": ["store", "month"],
     "memo_tip_results": ["store", "biz_date", "model"],
     "page_file_check": ["store", "biz_date", "unit_no"],
