@@ -5,8 +5,9 @@
    copies are not copied again, so each further split adds to their number instead of multiplying it.
 2. *Graph.*  Inside a shard every vector keeps a few neighbours: a candidate goes when a nearer
    neighbour that is kept lies closer to it.  The lists of all shards are united.
-3. *Search.*  Each vector is looked up in its own shard: greedily from the shard's medoid to the
-   nearest vectors, then onward through neighbours as long as they lie within the range.
+3. *Search.*  Every vector of a shard is looked up there: greedily from the nearest medoids to the
+   nearest vectors, then onward through neighbours as long as they lie within the range.  Each
+   group of near vectors in the graph has a medoid, so no cluster is out of reach.
 4. Every link is verified on the original components in double precision.
 
 A shard of vectors that are all nearly the same cannot be split around pivots.  Its vectors are
@@ -133,16 +134,36 @@ def prune(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def range_search(vectors: np.ndarray, edges: np.ndarray, asking: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, found)`` for the vectors that the graph search reaches with cosine ``least`` or more."""
+def medoids(vectors: np.ndarray, edges: np.ndarray, least: float) -> np.ndarray:
+    """The most central vector of each part that the edges of cosine ``least`` or more connect.
+
+    Every vector keeps its nearest neighbour in the graph, so one without such an edge has no link and
+    needs no medoid; there is one at least.
+    """
+    a, d = np.nonzero(edges >= 0)
+    b = edges[a, d]
+    near = np.einsum("kd,kd->k", vectors[a], vectors[b]) >= least
+    _, part, size = np.unique(_roots(len(vectors), a[near], b[near]), return_inverse=True, return_counts=True)
+    centres = np.zeros((part.max(initial=-1) + 1, vectors.shape[1]))
+    np.add.at(centres, part, vectors)
+    order = np.lexsort((-np.einsum("nd,nd->n", vectors, centres[part]), part))
+    first = order[np.flatnonzero(np.diff(part[order], prepend=-1))]
+    return first[size > 1] if (size > 1).any() else first[:1]
+
+
+def range_search(vectors: np.ndarray, edges: np.ndarray, asking: np.ndarray, least: float,
+                 entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, found)`` for the vectors that the search from ``entries`` reaches with cosine ``least`` or more."""
     n, q = len(vectors), len(asking)
     seen, rows = np.zeros((q, n), dtype=bool), np.arange(q)[:, None]
-    medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
-    beam = np.full((q, 1), medoid)
-    score, open_ = (vectors[asking] @ vectors[medoid])[:, None], np.ones((q, 1), dtype=bool)
-    seen[:, medoid] = True
+    medoid = int(entries[0])          # stands for neighbours already seen
+    score = vectors[asking] @ vectors[entries].T
+    seen[:, entries] = True
     linked = np.hstack([edges, np.full((n, 1), -1)])
-    pairs = [(np.flatnonzero(score[:, 0] >= least), np.full(int((score[:, 0] >= least).sum()), medoid))]
+    hit = np.nonzero(score >= least)
+    pairs = [(hit[0], entries[hit[1]])]
+    keep = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
+    beam, score, open_ = entries[keep], score[rows, keep], np.ones(keep.shape, dtype=bool)
     while open_.any():
         best = np.where(open_, score, -np.inf).argmax(axis=1)
         active = np.flatnonzero(open_.any(axis=1))
@@ -231,15 +252,16 @@ def link_embeddings(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id"
         degree = np.bincount(owner, minlength=len(node))
         edges = np.full((len(node), max(1, degree.max(initial=0))), -1)
         edges[owner, np.arange(len(owner)) - np.repeat(np.cumsum(degree) - degree, degree)] = at
-        asking = np.flatnonzero(home)
-        single, found = vectors.astype(np.float32), [(asking[:0], asking[:0])]
+        # Vectors that are at home elsewhere ask too: a link that one end misses is found from the other.
+        asking = np.arange(len(node))
+        single, found, entries = vectors.astype(np.float32), [(asking[:0], asking[:0])], medoids(vectors, edges, least - SLACK)
         for some in (asking[i:i + TOGETHER] for i in range(0, len(asking), TOGETHER)):
-            a, b = range_search(single, edges, some, least - SLACK)
+            a, b = range_search(single, edges, some, least - SLACK, entries)
             found.append((some[a], b))
         a, b = (np.concatenate(x) for x in zip(*found))
         real = (a != b) & (np.einsum("kd,kd->k", vectors[a], vectors[b]) >= least)
-        a, b = a[real], b[real]
-        links = np.bincount(a, copies[b], len(node)).astype(np.int64)
+        a, b = np.divmod(np.unique(np.append(a[real] * len(node) + b[real], b[real] * len(node) + a[real])), len(node))
+        links = np.bincount(a[home[a].astype(bool)], copies[b[home[a].astype(bool)]], len(node)).astype(np.int64)
         return pa.table({"node": node, "links": links, "root": node[_roots(len(node), a, b)]})
 
     def compare(table: pa.Table) -> pa.Table:

@@ -107,3 +107,21 @@ def test_top_products_equal_comparing_all_vectors(spark):
         due = sorted(((-int(v @ np.where(np.arange(16) < 16, whole[query], 0)), i) for i, v in whole.items() if i != query))[:7]
         assert [best[k + 1] for k in range(7)] == [(i, -s) for s, i in due]
     assert top_inner_products(table.limit(0), "true").count() == 0
+
+
+def test_links_within_large_clusters_are_found(spark):
+    # Clusters with more vectors than the graph keeps as candidates, so that it hardly joins them.
+    draw = np.random.default_rng(3)
+    made = np.repeat(draw.standard_normal((12, 32)), 90, axis=0) + draw.standard_normal((1080, 32)) * 0.12
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    due = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")
+    found = np.array([r.n_links for r in link_embeddings(table).orderBy("vec_id").collect()])
+    assert (found <= due).all() and found.sum() >= 0.99 * due.sum() > 0
+
+
+def test_vectors_that_share_an_id_are_all_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [5.0, 0.0]), (1, [5.0, 0.0]), (2, [3.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_inner_products(table, "vec_id = 0", k=2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 64 * 320), (2, 64 * 192)]
