@@ -19,6 +19,7 @@ from hallscope.llm.labelled import SAMPLE_PER_CLASS, add_text_score, calibrate,
 from hallscope.sources.tables import read_table
 
 EPOCHS = 60
+SAMPLE_STEP_BYTES = 1 << 20   # so much of the sample's text is looked at together, which bounds the driver's memory
 _KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", ".,;:'\"?-()", "!", "|", "%&$#*@=+<>/\\^~_`[]{}")
 _KIND = np.zeros(256, dtype=np.int64)   # other bytes, those of letters beyond ASCII among them, count as a-z
 for _i, _bytes in enumerate(_KINDS):
@@ -124,8 +125,9 @@ def fit_line_model(sample: pa.Table, epochs: int = EPOCHS) -> LineModel | None:
     label = sample.column("label").to_numpy()
     if len(set(label.tolist())) < 2:
         return None
-    steps = [line_features(d, o) for _, d, o in text_steps(sample.column("text"), 1 << 62)]
-    features, size, first = steps[0]
+    features, size, first = zip(*[line_features(d, o) for _, d, o in text_steps(sample.column("text"), SAMPLE_STEP_BYTES)])
+    features, size = np.concatenate(features), np.concatenate(size)
+    first = np.cumsum(np.concatenate([[0], *map(np.diff, first)]))
     scale = np.stack([features.mean(axis=0), features.std(axis=0) + 1e-3])
     inputs = _with_neighbours((features - scale[0]) / scale[1], first).astype(np.float64)
     truth = np.repeat(label, np.diff(first)).astype(np.float64)
