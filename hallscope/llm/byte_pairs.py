@@ -1,15 +1,17 @@
 """Byte-pair encoding and decoding with Spark's own functions.
 
-Texts are split by the vocabulary's pattern.  A fold over each word's bytes joins the adjacent pair
-with the lowest rank until no pair has one; the ranks are a literal table in the expression.  The most
-frequent distinct words of the corpus are encoded once and become a second literal table, so that only
-the others are folded where they stand.  Bytes are handled as hexadecimal text, two letters each.
+Texts are split by the vocabulary's pattern.  A word is held as a string with one character for each
+token, at first one for each byte.  A fold looks up the ranks of all neighbours in a constant table and
+joins every place of the lowest-ranked pair at once, until no pair has a rank.  The most frequent
+distinct words of the corpus are encoded once and become a second constant table, so that only the
+others are folded where they stand.  Decoding joins the bytes of the tokens, as hexadecimal text.
 """
 
 from __future__ import annotations
 
 import base64
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from hallscope.sources.tables import read_table
 
 # How texts are split before ranks apply; (?U) makes \s stand for all white space of Unicode.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-COMMON_WORDS = 20_000    # distinct words that are encoded once, the most frequent of the whole corpus
-_NONE = 2 ** 31 - 1
+COMMON_WORDS = 50_000    # distinct words that are encoded once, the most frequent of the whole corpus
+COMMON_LETTERS = 64      # longer words are always folded where they stand
+_SURROGATES = 0xD800     # these 2048 code points are no characters
 
 
 def _let(value: Column, use) -> Column:
@@ -27,64 +30,113 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def literal_table(entries: DataFrame, value_type: str) -> tuple[Column, int]:
-    """A bounded table ``entries(key, value)`` as a constant column of hash buckets, and their number."""
-    n = max(1, entries.count())
-    buckets = (entries.groupBy(F.pmod(F.xxhash64("key"), F.lit(n)).alias("bucket"))
-               .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("entries")))
-    found = dict(buckets.toArrow().select(["bucket", "entries"]).to_pandas().itertuples(index=False))   # at most n rows
-    return F.from_json(F.lit("[" + ",".join(found.get(i, "{}") for i in range(n)) + "]"), f"array<map<string,{value_type}>>"), n
+def _code(token: int) -> int:
+    """The code point that stands for a token; 0 stands for none."""
+    return token + 1 if token + 1 < _SURROGATES else token + 2049
 
 
-def look_up(table: tuple[Column, int], key: Column) -> Column:
-    """The value of ``key`` in a literal table, or null."""
-    return F.try_element_at(F.element_at(table[0], (F.pmod(F.xxhash64(key), F.lit(table[1])) + 1).cast("int")), key)
+def _numbers(values) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+
+
+def last_merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
+    """The two tokens whose merge gives ``piece`` when its own bytes are folded."""
+    parts = [piece[i:i + 1] for i in range(len(piece))]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(parts[i] + parts[i + 1], len(ranks)), i) for i in range(len(parts) - 1))
+        if rank >= ranks[piece]:
+            raise ValueError(f"no merges lead to the piece {piece!r}")
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return ranks[parts[0]], ranks[parts[1]]
+
+
+def displaced_rows(merges: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay the rows of a sparse table (left, right, merged) into one array without collisions.
+
+    Returns ``shift`` by left, and ``owner`` and ``merged`` by ``shift[left] + right``; a slot
+    belongs to the pair only if its owner is ``left``.
+    """
+    table = np.array(merges, dtype=np.int64).reshape(-1, 3)
+    table = table[np.lexsort((table[:, 1], table[:, 0]))]
+    lefts, first = np.unique(table[:, 0], return_index=True)
+    rows = sorted(np.split(table, first[1:]), key=len, reverse=True) if len(table) else []
+    top = int(table.max(initial=0)) + 1
+    space = 4 * len(table) + 256
+    shift = np.zeros(top, np.int64)
+    owner, merged = np.zeros((2, space + top + 512), np.int64)
+    start = 0
+    for row in rows:
+        left, rights = row[0, 0], row[:, 1]
+        while True:      # try 256 shifts at a time, from where the last row went
+            fits = (owner[np.arange(start, start + 256)[:, None] + rights] == 0).all(axis=1)
+            if fits.any():
+                break
+            start = start + 256 if start + 256 < space else 0
+        start += int(fits.argmax())
+        shift[left] = start
+        owner[start + rights], merged[start + rights] = left, row[:, 2]
+        start = start if start < space else 0
+    return shift, owner, merged
 
 
 class BytePairs:
-    """Encoding and decoding expressions for a file of ranks: a base64 piece and its rank a line."""
+    """Encoding expressions for a file of ranks: a base64 piece and its rank a line.
+
+    ``tables`` is a constant struct.  Bind it once outside all other functions and pass the bound
+    column to ``encode``; repeated in every inner expression it would slow down planning.
+    """
 
-    def __init__(self, spark: SparkSession, ranks_file: str):
+    def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
-            ranks = [line.split() for line in lines if line.strip()]
-        ranks = [(base64.b64decode(piece).hex().upper(), int(rank)) for piece, rank in ranks]
-        self.ranks = literal_table(spark.createDataFrame(ranks, "key string, value int"), "int")
-        pieces = [""] * (max(rank for _, rank in ranks) + 1)
-        for piece, rank in ranks:
-            pieces[rank] = piece
-        self.pieces = F.split(F.lit(",".join(pieces)), ",")
-
-    def _join_lowest(self, pieces: Column) -> Column:
-        """Join the pair of neighbours with the lowest rank, the first of them if several have it."""
-        ranks = F.transform(F.sequence(F.lit(1), F.size(pieces) - 1), lambda i: F.coalesce(
-            look_up(self.ranks, F.concat(F.element_at(pieces, i), F.element_at(pieces, i + 1))), F.lit(_NONE)))
-        return _let(ranks, lambda r: _let(F.array_min(r), lambda low: F.when(low == _NONE, F.struct(
-            pieces.alias("pieces"), F.lit(False).alias("open"))).otherwise(_let(F.array_position(r, low).cast("int"), lambda at: F.struct(
-                F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(F.concat(F.element_at(pieces, at), F.element_at(pieces, at + 1))),
-                         F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"), F.lit(True).alias("open"))))))
-
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one word, an array; an empty word has none."""
-        def fold(text: Column) -> Column:
-            size = (F.length(text) / 2).cast("int")
-            single = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(text, i * 2 - 1, 2))
-            start = F.struct(single.alias("pieces"), F.lit(True).alias("open"))
-            done = F.aggregate(F.sequence(F.lit(1), size), start, lambda state, _: F.when(
-                state["open"] & (F.size(state["pieces"]) > 1), self._join_lowest(state["pieces"])).otherwise(state))
-            return F.transform(done["pieces"], lambda piece: look_up(self.ranks, piece))
-
-        return _let(F.hex(F.encode(word, "UTF-8")), lambda text: _let(look_up(self.ranks, text), lambda whole: F.when(
-            whole.isNotNull(), F.array(whole)).when(F.length(text) > 0, fold(text)).otherwise(F.array().cast("array<int>"))))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that ``ids`` stand for, as hexadecimal text."""
-        return F.array_join(F.transform(ids, lambda i: F.element_at(self.pieces, i + 1)), "")
-
-
-def id_bytes(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, as hexadecimal text."""
-    return F.array_join(F.transform(ids, lambda i: F.concat(*[
-        F.lpad(F.hex(F.shiftright(i, 8 * k).bitwiseAND(255)), 2, "0") for k in range(4)])), "")
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
+        merges = [(*map(_code, last_merge(piece, ranks)), _code(rank)) for piece, rank in ranks.items() if len(piece) > 1]
+        shift, owner, merged = displaced_rows(merges)
+        last = _code(max(ranks.values())) + 1
+        pairs, ids, pieces = [""] * last, [""] * last, [""] * last
+        for left, right, code in merges:
+            pairs[code] = chr(left) + chr(right) + chr(code)
+        for piece, rank in ranks.items():
+            ids[_code(rank)], pieces[_code(rank)] = rank.to_bytes(4, "little").hex(), piece.hex()
+        mark = chr(0x10FFFF)
+        self.tables = F.struct(*[_numbers(values).alias(name) for name, values in (("shift", shift), ("owner", owner), ("merged", merged))],
+                               *[F.split(F.lit(mark.join(values)), mark).alias(name)
+                                 for name, values in (("pairs", pairs), ("ids", ids), ("pieces", pieces))])
+        self.bytes = "".join(chr(_code(ranks[bytes([value])])) for value in range(256))
+
+    def _merge_lowest(self, tables: Column, text: Column) -> Column:
+        """Join all places of the pair with the lowest rank, from the left."""
+        def merged(codes: Column, left: Column, at: Column) -> Column:
+            slot = F.get(tables["shift"], left) + F.get(codes, at + 1)
+            return F.when(F.get(tables["owner"], slot) == left, F.get(tables["merged"], slot))
+
+        lowest = _let(F.transform(F.split(text, ""), F.ascii), lambda codes: F.array_min(
+            F.transform(codes, lambda left, at: merged(codes, left, at))))
+        return _let(F.get(tables["pairs"], lowest), lambda pair: F.when(pair.isNull(), F.struct(
+            text.alias("text"), F.lit(False).alias("open"))).otherwise(F.struct(
+                F.replace(text, F.substring(pair, 1, 2), F.substring(pair, 3, 1)).alias("text"), F.lit(True).alias("open"))))
+
+    def encode_word(self, tables: Column, word: Column) -> Column:
+        """The tokens of one word, as an array of their code points."""
+        single = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "".join(map(chr, range(256))), self.bytes)
+        done = _let(single, lambda text: F.aggregate(
+            F.sequence(F.lit(1), F.length(text)), F.struct(text.alias("text"), F.lit(True).alias("open")),
+            lambda state, _: F.when(state["open"], self._merge_lowest(tables, state["text"])).otherwise(state))["text"])
+        return F.transform(F.split(done, ""), F.ascii)
+
+    def encode(self, tables: Column, word: Column) -> Column:
+        """A word's ids as little-endian unsigned 32-bit integers, and the bytes they stand for, both as hexadecimal text."""
+        return _let(self.encode_word(tables, word), lambda codes: F.struct(*[
+            F.array_join(F.transform(codes, lambda code: F.get(tables[table], code)), "").alias(name)
+            for name, table in (("ids", "ids"), ("decoded", "pieces"))]))
+
+
+def constant_table(entries: DataFrame, buckets: int) -> Column:
+    """A bounded table ``entries(key, value)`` as a constant array of small maps, by the hash of the key."""
+    maps = (entries.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"))
+            .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("entries")))
+    found = dict(maps.toArrow().select(["bucket", "entries"]).to_pandas().itertuples(index=False))
+    return F.from_json(F.lit("[" + ",".join(found.get(i, "{}") for i in range(buckets)) + "]"),
+                       f"array<map<string,{entries.schema['value'].dataType.simpleString()}>>")
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -93,14 +145,17 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
 
     ``ids`` holds little-endian unsigned 32-bit integers, ``decoded`` the bytes they stand for.
     A null or empty text has no ids.  Special tokens in a text are ordinary text.  Every row is kept.
+    The time for a very long word grows with its length times the number of different merges in it.
     """
-    pairs = BytePairs(docs.sparkSession, ranks_file)
-    both = lambda word: _let(pairs.encode_word(word), lambda ids: F.struct(id_bytes(ids).alias("ids"), pairs.decode(ids).alias("decoded")))
+    pairs = BytePairs(ranks_file)
     words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
-    common = (docs.select(F.explode(words).alias("key")).groupBy("key").count()
-              .orderBy(F.desc("count"), "key").limit(common_words))
-    known = literal_table(common.select("key", both(F.col("key")).alias("value")), "struct<ids:string,decoded:string>")
-    coded = F.transform(words, lambda word: F.coalesce(look_up(known, word), both(word)))
+    common = (docs.select(F.explode(words).alias("key")).where(F.length("key") <= COMMON_LETTERS)
+              .groupBy("key").count().orderBy(F.desc("count"), "key").limit(common_words))
+    known = constant_table(common.select("key", _let(pairs.tables, lambda tables: pairs.encode(tables, F.col("key"))).alias("value")),
+                           common_words)
+    coded = _let(F.struct(pairs.tables.alias("pairs"), known.alias("known")), lambda tables: F.transform(words, lambda word: F.coalesce(
+        F.try_element_at(F.get(tables["known"], F.pmod(F.xxhash64(word), F.lit(common_words)).cast("int")), word),
+        pairs.encode(tables["pairs"], word))))
     whole = docs.select(id_col, coded.alias("coded"))
     return whole.select(id_col, *[F.unhex(F.array_join(F.col("coded")[c], "")).alias(c) for c in ("ids", "decoded")])
 

@@ -54,7 +54,11 @@ def test_toxicity_on_unseen_texts(spark):
 
 
 def test_byte_pairs_equal_the_library_and_decode(spark):
-    texts = [None, "", " ", "it's we'll\n\n  a  b", "é日本 ²³ ½ 12,5 %%% x", "<|endoftext|>", "aaaaaaaaaaaaaaaa" * 4, "the cat", "the cat", "\x1c\x85 z"]
+    texts = [None, "", " ", "it's we'll\n\n  a  b", "é日本 ²³ ½ 12,5 %%% x", "<|endoftext|>", "aaaaaaaaaaaaaaaa" * 4, "the cat", "the cat", "\x1c\x85 z",
+             "a" * 777, "\x00!\x00", "~" * 33 + " " * 1001]
+    draw = np.random.default_rng(4)
+    texts += ["".join(draw.choice(list("aeiou thsnrd!é日=-'0"), n)) for n in draw.integers(1, 60, 300)]
+    texts.append("".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 3000)))
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
