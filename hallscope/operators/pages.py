@@ -1,8 +1,8 @@
 """Extraction from stored result-site pages.
 
 Tokenizing HTML is the one step Spark has no built-in for.  A single
-``mapInPandas`` pass (Arrow batches, the standard library's ``html.parser``)
-turns each page into flat element rows:
+``mapInArrow`` pass (the standard library's ``html.parser``) turns each page
+into flat element rows:
 
 * ``a``     - one per anchor in document order: text, href and class tokens
 * ``table`` - one per table in document order: the texts of all its ``th`` cells
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from hallscope.operators.joins import bounded_broadcast
 from hallscope.session import materialize
 
 # The parser runs in Python workers.  Shipping this module's code by value means
-# executors need only the standard library and pandas, not this package.
+# executors need only the standard library and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ELEMENT_SCHEMA = ("page_id long, url string, kind string, pos int, row_pos int, texts array<string>, "
@@ -124,18 +124,26 @@ def parse_page(url: str, html: str) -> list[tuple]:
         return [("error", 0, None, [f"{type(error).__name__}: {error}"], None, None, None, None)]
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["page_id", "url", "kind", "pos", "row_pos", "texts", "href", "classes", "has_anchor", "link"]
+# Element rows handed back at once, so that a worker's memory depends on neither batches nor tables.
+OUTPUT_ROWS = 5000
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    text, texts = pa.string(), pa.list_(pa.string())
+    schema = pa.schema({"page_id": pa.int64(), "url": text, "kind": text, "pos": pa.int32(), "row_pos": pa.int32(), "texts": texts,
+                        "href": text, "classes": texts, "has_anchor": pa.bool_(), "link": text})
+    out = lambda rows: pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    rows: list[tuple] = []
     for batch in batches:
-        rows = []
-        for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
+        for cells in zip(*(batch.column(c) for c in ("page_id", "url", "html"))):
+            page_id, url, html = (cell.as_py() for cell in cells)
             rows.append((page_id, url, "page" if html is not None else "blocked", 0, None, [], None, None, None, None))
-            for e in parse_page(url, html):
-                rows.append((page_id, url, *e))
-        frame = pd.DataFrame(rows, columns=columns)
-        frame["pos"] = frame["pos"].astype("int32")
-        frame["row_pos"] = frame["row_pos"].astype("Int32")
-        yield frame
+            rows.extend((page_id, url, *e) for e in parse_page(url, html))
+            while len(rows) >= OUTPUT_ROWS:
+                yield out(rows[:OUTPUT_ROWS])
+                del rows[:OUTPUT_ROWS]
+    if rows:
+        yield out(rows)
 
 
 def rejected_pages(elements: DataFrame) -> DataFrame:
@@ -145,7 +153,7 @@ def rejected_pages(elements: DataFrame) -> DataFrame:
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """Parse ``(page_id, url, html)`` rows into element rows; the html column is dropped right here."""
-    return pages.select("page_id", "url", "html").mapInPandas(_parse_batches, ELEMENT_SCHEMA)
+    return pages.select("page_id", "url", "html").mapInArrow(_parse_batches, ELEMENT_SCHEMA)
 
 
 # ---------------------------------------------------------------- fetched pages

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 
 import dom_rules as ref
@@ -94,3 +95,16 @@ def test_malformed_pages_are_reported_and_others_go_on(spark):
     elements = pages.page_elements(crawl)
     assert {r.url for r in pages.rejected_pages(elements).collect()} == {"u1", "u2"}
     assert [r.link for r in elements.where("kind = 'tr' and url = 'u3'").collect()] == ["/ok"]
+
+
+def test_parsed_rows_leave_in_small_batches():
+    # Made-up pages: one with a long table, then many short ones in the same batch.
+    row = "<tr><td>1</td></tr>"
+    html = [f"<table>{row * 12_000}</table>", None, *[f"<table>{row}</table>"] * 3_000]
+    batch = pa.record_batch({"page_id": list(range(len(html))), "url": ["u"] * len(html), "html": pa.array(html, pa.string())})
+    sizes, kinds = [], []
+    for out in pages._parse_batches(iter([batch])):
+        sizes.append(out.num_rows)
+        kinds += out.column("kind").to_pylist()
+    assert max(sizes) <= pages.OUTPUT_ROWS
+    assert [kinds.count(k) for k in ("page", "blocked", "table", "tr")] == [3_001, 1, 3_001, 15_000]
