@@ -341,6 +341,11 @@ def test_clean_number_on_random_text(spark):
     assert all(got[i] == _printed_value(t) for i, t in enumerate(texts))
 
 
+def test_clean_number_matches_no_text_twice(spark):
+    expression = str(clean_number("t")).lower()
+    assert [expression.count(f) for f in ("regexp_replace(", "regexp_extract(", "rlike(")] == [1, 1, 1]
+
+
 def test_command_line_lists_every_job():
     from hallscope.__main__ import job_names
     names = job_names()
