@@ -48,6 +48,20 @@ def test_daily_files_round_trip_and_never_overwrite(spark, data_root):
     assert sorted(os.path.getmtime(f) for f in files_after) == before
 
 
+def test_daily_files_compute_the_facts_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    facts = spark.sql("SELECT 'a' AS store, DATE'2025-01-01' AS biz_date, 'm' AS model, id AS unit_no, 0L AS net, 0L AS games, "
+                      "0L AS bb, 0L AS rb, '-' AS combined_raw FROM range(1, 6)")
+    report = write_daily_files(facts.mapInArrow(counted, facts.schema), fresh_dir(spark, "daily-once"))
+    assert report.first().rows == seen.value == 5
+
+
 def test_labeled_export(spark, data_root):
     facts = jobs.prepared(spark, os.path.join(data_root, "sf0.001"))
     labeled = with_outcome(facts)
