@@ -6,6 +6,7 @@ The one exception to the last rule is the store ranking, a window over one row p
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -40,3 +41,23 @@ def test_daily_report_reads_the_facts_once(spark, data_root):
     from hallscope import jobs
     plan = _plan(jobs.daily_report_job(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("unit_rows.parquet") == 0
+
+
+JIT_LIMIT = 8000        # bytes of code; the JVM interprets longer functions
+
+
+def _codegen(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_code_for_reading_facts_is_short_enough_to_be_compiled(spark, data_root):
+    from hallscope import jobs
+    from hallscope.sources.daily_lines import ingest_daily_csv
+    spark.conf.set("spark.sql.adaptive.enabled", "false")      # adaptive plans have no code before they run
+    try:
+        code = _codegen(ingest_daily_csv(jobs.unit_rows(spark, os.path.join(data_root, "sf0.001"))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < JIT_LIMIT
