@@ -35,35 +35,34 @@ def coverage_gate(facts: DataFrame, min_ratio: float = MIN_COVERAGE, lookback: i
     Days without units are left out, except those that ``days(store, biz_date)`` names.
 
     A sighting of a unit on day x makes it "recently seen" on days x+1 .. x+lookback.
-    Merging each unit's overlapping intervals and turning them into +1/-1 events
-    gives, after a running sum over one row per store and day, the number of
-    distinct units seen in every window, without a range self-join.
+    Where a unit's sightings lie further apart, it leaves the recently seen ones and enters
+    them anew.  A running sum of these changes over one row per store and day gives the number
+    of distinct units seen in every window, in one pass over the facts and without a range self-join.
     """
-    units = facts.where(F.col("unit_no") > 0).select("store", "biz_date", "unit_no").distinct()
-    counted = units.select("store", "biz_date", F.lit(1).alias("_one"))
+    w = Window.partitionBy("store", "unit_no").orderBy("biz_date")
+    seen = facts.where(F.col("unit_no") > 0).select(
+        "store", "biz_date", F.datediff("biz_date", F.lag("biz_date").over(w)).alias("since"),
+        F.datediff(F.lead("biz_date").over(w), "biz_date").alias("until"))
+
+    def event(after: int, units: int | None, change: int):
+        return F.struct(F.date_add("biz_date", after).alias("biz_date"), F.lit(units).cast("int").alias("units"), F.lit(change).alias("change"))
+
+    def gap(column: str, longer_than: int):
+        return F.col(column).isNull() | (F.col(column) > longer_than)
+
+    events = seen.select("store", F.inline(F.array_compact(F.array(
+        F.when(gap("since", 0), event(0, 1, 0)),            # a repeated line of a unit counts once
+        F.when(gap("since", lookback), event(1, None, 1)),
+        F.when(gap("until", lookback), event(lookback + 1, None, -1))))))
     if days is not None:
-        counted = counted.unionByName(days.select("store", "biz_date", F.lit(0).alias("_one")))
-    day_units = counted.groupBy("store", "biz_date").agg(F.sum("_one").alias("units"))
+        events = events.unionByName(days.select("store", "biz_date", F.lit(0).alias("units"), F.lit(0).alias("change")))
+    per_day = events.groupBy("store", "biz_date").agg(F.sum("units").alias("units"), F.sum("change").alias("change"))
+    running = per_day.withColumn("prior_units", F.sum("change").over(
+        Window.partitionBy("store").orderBy("biz_date").rowsBetween(Window.unboundedPreceding, 0)))
+    out = running.where(F.col("units").isNotNull())         # the other days have changes only
 
-    w = Window.partitionBy("store", "unit_no").orderBy("biz_date")
-    prev = F.lag("biz_date").over(w)
-    # A new interval starts when the previous sighting's interval ended before this one starts.
-    starts = units.withColumn("_new", (prev.isNull() | (F.datediff("biz_date", prev) > lookback)).cast("int"))
-    runs = starts.withColumn("_run", F.sum("_new").over(w))
-    intervals = runs.groupBy("store", "unit_no", "_run").agg(
-        F.min("biz_date").alias("_first"), F.max("biz_date").alias("_last"))
-    events = intervals.select("store", F.date_add("_first", 1).alias("day"), F.lit(1).alias("d")).unionByName(
-        intervals.select("store", F.date_add("_last", lookback + 1).alias("day"), F.lit(-1).alias("d")))
-    days = day_units.select("store", F.col("biz_date").alias("day"), F.lit(0).alias("d"))
-    per_day = events.unionByName(days).groupBy("store", "day").agg(F.sum("d").alias("d"))
-    running = per_day.withColumn("prior_units", F.sum("d").over(
-        Window.partitionBy("store").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)))
-    prior = running.select("store", F.col("day").alias("biz_date"), F.col("prior_units").cast("bigint"))
-
-    out = day_units.join(prior, ["store", "biz_date"], "left")
     ratio = F.when(F.col("prior_units") > 0, F.col("units") / F.col("prior_units"))
-    out = out.select("store", "biz_date", "units", F.coalesce("prior_units", F.lit(0)).alias("prior_units"),
-                     ratio.alias("ratio"))
+    out = out.select("store", "biz_date", "units", "prior_units", ratio.alias("ratio"))
     return out.withColumn("passed", F.col("ratio").isNull() | (F.col("ratio") >= min_ratio))
 
 

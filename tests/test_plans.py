@@ -61,3 +61,9 @@ def test_code_for_reading_facts_is_short_enough_to_be_compiled(spark, data_root)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < JIT_LIMIT
+
+
+def test_coverage_gate_reads_the_facts_once(spark):
+    from hallscope.plans.extensions import coverage_gate
+    facts = spark.range(3).selectExpr("'A' AS store", "date_add(DATE'2025-01-01', CAST(id AS int)) AS biz_date", "id + 1 AS unit_no")
+    assert _plan(coverage_gate(facts)).count("Range (") == 1
