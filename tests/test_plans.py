@@ -67,3 +67,13 @@ def test_coverage_gate_reads_the_facts_once(spark):
     from hallscope.plans.extensions import coverage_gate
     facts = spark.range(3).selectExpr("'A' AS store", "date_add(DATE'2025-01-01', CAST(id AS int)) AS biz_date", "id + 1 AS unit_no")
     assert _plan(coverage_gate(facts)).count("Range (") == 1
+
+
+def test_daily_files_are_taken_apart_without_copies(spark, tmp_path):
+    from hallscope.sources.daily_csv import read_daily_csv
+    (tmp_path / "A").mkdir()
+    (tmp_path / "A" / "2025-01-01.csv").write_text("機種,台番,差枚\nX,101,5\n", encoding="utf-8")
+    plan = _plan(read_daily_csv(spark, str(tmp_path)))
+    carried = re.search(r"Generate posexplode\(\S+\), \[(.*?)\]", plan).group(1)
+    assert "header" in carried and "lines" not in carried and "value" not in carried
+    assert plan.count("from_csv(") == 1
