@@ -1,42 +1,30 @@
-"""Byte-pair encoding and decoding with Spark's own functions.
+"""Byte-pair encoding and decoding of whole corpora.
 
-Texts are split by the vocabulary's pattern.  A word is held as a string with one character for each
-token, at first one for each byte.  A fold looks up the ranks of all neighbours in a constant table and
-joins every place of the lowest-ranked pair at once, until no pair has a rank.  The most frequent
-distinct words of the corpus are encoded once and become a second constant table, so that only the
-others are folded where they stand.  Decoding joins the bytes of the tokens, as hexadecimal text.
+Spark splits the texts by the vocabulary's pattern.  A worker encodes every distinct word once: numpy folds
+all new words of a step together, and joins in each of them every place of its lowest-ranked pair at once,
+until no pair has a rank.  Decoding joins the bytes of the tokens.
 """
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
+from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallscope.llm.tokens import tokenizer_path
+from hallscope.llm.hashing import STEP_BYTES
+from hallscope.llm.tokens import KEPT_PARTS, PartEncoder, tokenizer_path
 from hallscope.sources.tables import read_table
 
 # How texts are split before ranks apply; (?U) makes \s stand for all white space of Unicode.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-COMMON_WORDS = 50_000    # distinct words that are encoded once, the most frequent of the whole corpus
-COMMON_LETTERS = 64      # longer words are always folded where they stand
-_SURROGATES = 0xD800     # these 2048 code points are no characters
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _code(token: int) -> int:
-    """The code point that stands for a token; 0 stands for none."""
-    return token + 1 if token + 1 < _SURROGATES else token + 2049
-
-
-def _numbers(values) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
+LONG_WORD = 256          # bytes; longer words are folded on their own
+_NONE = np.iinfo(np.int32).max
 
 
 def last_merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
@@ -60,15 +48,15 @@ def displaced_rows(merges: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.n
     table = table[np.lexsort((table[:, 1], table[:, 0]))]
     lefts, first = np.unique(table[:, 0], return_index=True)
     rows = sorted(np.split(table, first[1:]), key=len, reverse=True) if len(table) else []
-    top = int(table.max(initial=0)) + 1
+    top = int(table.max(initial=255)) + 1
     space = 4 * len(table) + 256
-    shift = np.zeros(top, np.int64)
-    owner, merged = np.zeros((2, space + top + 512), np.int64)
+    shift = np.zeros(top, np.int32)
+    owner, merged = np.full((2, space + top + 512), -1, np.int32)
     start = 0
     for row in rows:
         left, rights = row[0, 0], row[:, 1]
         while True:      # try 256 shifts at a time, from where the last row went
-            fits = (owner[np.arange(start, start + 256)[:, None] + rights] == 0).all(axis=1)
+            fits = (owner[np.arange(start, start + 256)[:, None] + rights] < 0).all(axis=1)
             if fits.any():
                 break
             start = start + 256 if start + 256 < space else 0
@@ -79,85 +67,152 @@ def displaced_rows(merges: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.n
     return shift, owner, merged
 
 
-class BytePairs:
-    """Encoding expressions for a file of ranks: a base64 piece and its rank a line.
+def slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The given slices of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
-    ``tables`` is a constant struct.  Bind it once outside all other functions and pass the bound
-    column to ``encode``; repeated in every inner expression it would slow down planning.
-    """
 
-    def __init__(self, ranks_file: str):
+class BytePairs(PartEncoder):
+    """Encodes words by a file of ranks: a base64 piece and its rank a line."""
+
+    def __init__(self, ranks_file: str, kept: int = KEPT_PARTS):
+        super().__init__(kept)
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
-        merges = [(*map(_code, last_merge(piece, ranks)), _code(rank)) for piece, rank in ranks.items() if len(piece) > 1]
-        shift, owner, merged = displaced_rows(merges)
-        last = _code(max(ranks.values())) + 1
-        pairs, ids, pieces = [""] * last, [""] * last, [""] * last
-        for left, right, code in merges:
-            pairs[code] = chr(left) + chr(right) + chr(code)
+        self._shift, self._owner, self._merged = displaced_rows(
+            [(*last_merge(piece, ranks), rank) for piece, rank in ranks.items() if len(piece) > 1])
+        self._bytes = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        pieces = [b""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
-            ids[_code(rank)], pieces[_code(rank)] = rank.to_bytes(4, "little").hex(), piece.hex()
-        mark = chr(0x10FFFF)
-        self.tables = F.struct(*[_numbers(values).alias(name) for name, values in (("shift", shift), ("owner", owner), ("merged", merged))],
-                               *[F.split(F.lit(mark.join(values)), mark).alias(name)
-                                 for name, values in (("pairs", pairs), ("ids", ids), ("pieces", pieces))])
-        self.bytes = "".join(chr(_code(ranks[bytes([value])])) for value in range(256))
-
-    def _merge_lowest(self, tables: Column, text: Column) -> Column:
-        """Join all places of the pair with the lowest rank, from the left."""
-        def merged(codes: Column, left: Column, at: Column) -> Column:
-            slot = F.get(tables["shift"], left) + F.get(codes, at + 1)
-            return F.when(F.get(tables["owner"], slot) == left, F.get(tables["merged"], slot))
-
-        lowest = _let(F.transform(F.split(text, ""), F.ascii), lambda codes: F.array_min(
-            F.transform(codes, lambda left, at: merged(codes, left, at))))
-        return _let(F.get(tables["pairs"], lowest), lambda pair: F.when(pair.isNull(), F.struct(
-            text.alias("text"), F.lit(False).alias("open"))).otherwise(F.struct(
-                F.replace(text, F.substring(pair, 1, 2), F.substring(pair, 3, 1)).alias("text"), F.lit(True).alias("open"))))
-
-    def encode_word(self, tables: Column, word: Column) -> Column:
-        """The tokens of one word, as an array of their code points."""
-        single = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "".join(map(chr, range(256))), self.bytes)
-        done = _let(single, lambda text: F.aggregate(
-            F.sequence(F.lit(1), F.length(text)), F.struct(text.alias("text"), F.lit(True).alias("open")),
-            lambda state, _: F.when(state["open"], self._merge_lowest(tables, state["text"])).otherwise(state))["text"])
-        return F.transform(F.split(done, ""), F.ascii)
-
-    def encode(self, tables: Column, word: Column) -> Column:
-        """A word's ids as little-endian unsigned 32-bit integers, and the bytes they stand for, both as hexadecimal text."""
-        return _let(self.encode_word(tables, word), lambda codes: F.struct(*[
-            F.array_join(F.transform(codes, lambda code: F.get(tables[table], code)), "").alias(name)
-            for name, table in (("ids", "ids"), ("decoded", "pieces"))]))
-
-
-def constant_table(entries: DataFrame, buckets: int) -> Column:
-    """A bounded table ``entries(key, value)`` as a constant array of small maps, by the hash of the key."""
-    maps = (entries.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"))
-            .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("entries")))
-    found = dict(maps.toArrow().select(["bucket", "entries"]).to_pandas().itertuples(index=False))
-    return F.from_json(F.lit("[" + ",".join(found.get(i, "{}") for i in range(buckets)) + "]"),
-                       f"array<map<string,{entries.schema['value'].dataType.simpleString()}>>")
+            pieces[rank] = piece
+        self._pieces = np.frombuffer(b"".join(pieces), np.uint8)
+        self._piece_sizes = np.array([len(piece) for piece in pieces])
+        self._piece_starts = np.cumsum(self._piece_sizes) - self._piece_sizes
+
+    def _fold(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fold all words together; ``sizes`` are their numbers of tokens before and, in the result, after it."""
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        done = []
+        while len(tokens):
+            pair = np.full(len(tokens), _NONE, np.int32)       # what each token and the next one give
+            slot = self._shift[tokens[:-1]] + tokens[1:]
+            known = (self._owner[slot] == tokens[:-1]) & (word[1:] == word[:-1])
+            pair[:-1][known] = self._merged[slot[known]]
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(pair, starts), np.diff(np.append(starts, len(tokens))))
+            more = lowest != _NONE
+            done.append((word[~more], tokens[~more]))
+            joined = more & (pair == lowest)
+            follows = np.append(False, joined[1:] & joined[:-1])
+            if follows.any():      # places such as those in "aaaa" overlap: join every second one, from the left
+                at = np.arange(len(tokens))
+                joined &= (at - np.maximum.accumulate(np.where(follows, 0, at))) % 2 == 0
+            left = more
+            left[1:] &= ~joined[:-1]
+            tokens, word = np.where(joined, pair, tokens)[left], word[left]
+        words, folded = (np.concatenate(x) for x in zip(*done))
+        return folded[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(sizes))
+
+    def _fold_long(self, tokens: list[int]) -> list[int]:
+        """Fold one word, in a time that hardly grows faster than its length."""
+        size = len(tokens)
+        after, before, heap = list(range(1, size + 1)), list(range(-1, size - 1)), []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < size:
+                left, right = tokens[at], tokens[after[at]]
+                slot = self._shift[left] + right
+                if self._owner[slot] == left:
+                    heappush(heap, (int(self._merged[slot]), at, left, right))
+
+        for at in range(size):
+            offer(at)
+        while heap:
+            merged, at, left, right = heappop(heap)
+            gone = after[at]
+            if tokens[at] != left or gone == size or tokens[gone] != right:
+                continue           # one of the two was joined with another token before
+            tokens[at], tokens[gone], after[at] = merged, -1, after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            offer(before[at])
+            offer(at)
+        return [token for token in tokens if token >= 0]
+
+    def _new_ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = ends - starts
+        long = sizes > LONG_WORD
+        counts = np.zeros(len(sizes), np.int64)
+        short_ids = np.zeros(0, np.int32)
+        if not long.all():
+            short_ids, counts[~long] = self._fold(self._bytes[slices(data, starts[~long], sizes[~long])], sizes[~long])
+        if not long.any():
+            return short_ids.astype(np.uint32), counts
+        folded = [self._fold_long(self._bytes[data[s:e]].tolist()) for s, e in zip(starts[long].tolist(), ends[long].tolist())]
+        counts[long] = [len(ids) for ids in folded]
+        ids = np.empty(counts.sum(), np.uint32)
+        of_long = np.repeat(long, counts)
+        ids[of_long], ids[~of_long] = np.concatenate(folded), short_ids
+        return ids, counts
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, and where those of each id start and the last end."""
+        sizes = self._piece_sizes[ids]
+        return slices(self._pieces, self._piece_starts[ids], sizes), np.concatenate([[0], np.cumsum(sizes)])
+
+
+@lru_cache(maxsize=2)
+def byte_pairs(ranks_file: str, kept: int) -> BytePairs:
+    """This worker's encoder for a file of ranks."""
+    return BytePairs(ranks_file, kept)
+
+
+def word_steps(texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut a column of split texts into steps: (first row, bytes, offsets of the words, first word of each row and the end).
+
+    A text longer than a step makes a step of its own.
+    """
+    words = texts.values.cast(pa.large_string())
+    rows = texts.offsets.to_numpy().astype(np.int64)
+    if not len(words):
+        yield 0, np.zeros(0, np.uint8), np.zeros(1, np.int64), rows
+        return
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
+    data, ends = np.frombuffer(data, np.uint8), offsets[rows]
+    row = 0
+    while row < len(texts):
+        last = min(len(texts), max(row + 1, int(np.searchsorted(ends, ends[row] + STEP_BYTES, "right")) - 1))
+        yield (row, data[ends[row]:ends[last]], offsets[rows[row]:rows[last] + 1] - ends[row], rows[row:last + 1] - rows[row])
+        row = last
+
+
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values)])
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 common_words: int = COMMON_WORDS) -> DataFrame:
+                 common_words: int = KEPT_PARTS) -> DataFrame:
     """Encode whole texts and decode their ids again: ``id_col, ids, decoded``, both binary.
 
     ``ids`` holds little-endian unsigned 32-bit integers, ``decoded`` the bytes they stand for.
     A null or empty text has no ids.  Special tokens in a text are ordinary text.  Every row is kept.
-    The time for a very long word grows with its length times the number of different merges in it.
+    A worker keeps the ids of up to ``common_words`` distinct words, those that it meets first.
     """
-    pairs = BytePairs(ranks_file)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(ranks_file, common_words)
+        for batch in batches:
+            for row, data, offsets, first in word_steps(batch.column(1)):
+                ids, places = pairs.encode_parts(data, offsets[:-1], offsets[1:])
+                decoded, ends = pairs.decode(ids)
+                bounds = places[first]
+                yield pa.record_batch([batch.column(0).slice(row, len(first) - 1), _binaries(ids.astype("<u4", copy=False), 4 * bounds),
+                                       _binaries(decoded, ends[bounds])], names=["id", "ids", "decoded"])
+
     words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
-    common = (docs.select(F.explode(words).alias("key")).where(F.length("key") <= COMMON_LETTERS)
-              .groupBy("key").count().orderBy(F.desc("count"), "key").limit(common_words))
-    known = constant_table(common.select("key", _let(pairs.tables, lambda tables: pairs.encode(tables, F.col("key"))).alias("value")),
-                           common_words)
-    coded = _let(F.struct(pairs.tables.alias("pairs"), known.alias("known")), lambda tables: F.transform(words, lambda word: F.coalesce(
-        F.try_element_at(F.get(tables["known"], F.pmod(F.xxhash64(word), F.lit(common_words)).cast("int")), word),
-        pairs.encode(tables["pairs"], word))))
-    whole = docs.select(id_col, coded.alias("coded"))
-    return whole.select(id_col, *[F.unhex(F.array_join(F.col("coded")[c], "")).alias(c) for c in ("ids", "decoded")])
+    return docs.select(id_col, words.alias("words")).mapInArrow(
+        encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary, decoded binary").withColumnRenamed("id", id_col)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

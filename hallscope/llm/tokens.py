@@ -63,31 +63,21 @@ def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut | first)
 
 
-class Encoder:
-    """Encodes texts to ids without special tokens; their strings in a text are ordinary text."""
+class PartEncoder:
+    """Encodes the parts of texts, every distinct part once while at most ``kept`` of them are known."""
 
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task a core
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, kept: int = KEPT_PARTS):
+        self._kept = kept
         # Known parts by rising hash, with the place and the number of their ids.
         self._hashes, self._places, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _new_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [], []
-        for i in range(0, len(parts), 4096):
-            for found in self._tokenizer.encode_batch_fast(parts[i:i + 4096], add_special_tokens=False):
-                own = found.ids
-                ids += own
-                sizes.append(len(own))
-        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+    def _new_ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all given parts, one part after the other, and the number of each part's ids."""
+        raise NotImplementedError
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a step, each ended by ``end_id``, and where each text's ids start and the last end."""
-        starts = part_starts(data, offsets)
-        ends = np.append(starts[1:], len(data))
+    def encode_parts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts of a step, and where each part's ids start and the last end."""
         hashes = slice_hashes(data, starts, ends, _CODES)
         for i in np.flatnonzero(ends - starts > LONG_PART).tolist():
             hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest())
@@ -102,11 +92,10 @@ class Encoder:
         new = np.append(known, np.uint64(0))[at] != distinct
         new |= at == len(known)
         if new.any():
-            texts = [data[s:e].tobytes().decode() for s, e in zip(starts[one[new]].tolist(), ends[one[new]].tolist())]
-            more, n = self._new_ids(texts)
+            more, n = self._new_ids(data, starts[one[new]], ends[one[new]])
             places = np.insert(places, at[new], len(ids) + np.cumsum(n) - n)
             sizes, known, ids = np.insert(sizes, at[new], n), np.insert(known, at[new], distinct[new]), np.concatenate([ids, more])
-            if len(known) <= KEPT_PARTS:
+            if len(known) <= self._kept:
                 self._hashes, self._places, self._sizes, self._ids = known, places, sizes, ids
             at = np.searchsorted(known, distinct)
 
@@ -115,7 +104,34 @@ class Encoder:
         count = sizes[part]
         stops = np.cumsum(count)
         every = ids[np.repeat(places[part] - (stops - count), count) + np.arange(stops[-1] if len(stops) else 0)]
-        bounds = np.concatenate([[0], stops])[np.searchsorted(starts, offsets)]
+        return every, np.concatenate([[0], stops])
+
+
+class Encoder(PartEncoder):
+    """Encodes texts to ids without special tokens; their strings in a text are ordinary text."""
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark already runs one task a core
+        from tokenizers import Tokenizer
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.encode_special_tokens = True
+
+    def _new_ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [data[s:e].tobytes().decode() for s, e in zip(starts.tolist(), ends.tolist())]
+        ids, sizes = [], []
+        for i in range(0, len(parts), 4096):
+            for found in self._tokenizer.encode_batch_fast(parts[i:i + 4096], add_special_tokens=False):
+                own = found.ids
+                ids += own
+                sizes.append(len(own))
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a step, each ended by ``end_id``, and where each text's ids start and the last end."""
+        starts = part_starts(data, offsets)
+        every, first = self.encode_parts(data, starts, np.append(starts[1:], len(data)))
+        bounds = first[np.searchsorted(starts, offsets)]
         return np.insert(every, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
 
 

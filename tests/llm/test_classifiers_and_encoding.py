@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hallscope.llm.byte_pairs import encode_texts
+from hallscope.llm.byte_pairs import BytePairs, encode_texts
 from hallscope.llm.labelled import held_out
 from hallscope.llm.line_quality import score_quality
 from hallscope.llm.tokens import tokenizer_path
@@ -68,3 +68,21 @@ def test_byte_pairs_equal_the_library_and_decode(spark):
             ids = tokenizer.encode(text or "", add_special_tokens=False).ids
             assert bytes(rows[i].ids) == struct.pack(f"<{len(ids)}I", *ids), text
             assert bytes(rows[i].decoded).decode() == (text or "")
+
+
+def test_byte_pairs_fold_each_distinct_word_once(monkeypatch):
+    """Made-up rare words that return, and one word of 100,000 letters."""
+    pairs, draw, folded = BytePairs(tokenizer_path("byte_bpe_50k.tiktoken")), np.random.default_rng(6), []
+    fold = pairs._new_ids
+    monkeypatch.setattr(pairs, "_new_ids", lambda data, starts, ends: folded.append(len(starts)) or fold(data, starts, ends))
+    rare = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), n)) for n in (9, 12, 15, 100_000)]
+    words = [rare[i] for i in (0, 1, 0, 2, 3, 1, 0, 3)]
+    data, sizes = np.frombuffer("".join(words).encode(), np.uint8), np.array([len(word) for word in words])
+    ends = np.cumsum(sizes)
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    for _ in range(2):
+        ids, places = pairs.encode_parts(data, ends - sizes, ends)
+        for i, word in enumerate(words):
+            assert ids[places[i]:places[i + 1]].tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+    assert folded == [4]
+    assert pairs.decode(ids)[0].tobytes() == data.tobytes()
