@@ -56,8 +56,8 @@ DONE_STATE = "store string, biz_date date, month string, batch_id bigint"
 def process_batch(lines: DataFrame, batch_id: int, target: str) -> None:
     """Store the new store-days of one micro-batch (see the module docstring)."""
     spark = lines.sparkSession
-    files = (daily_lines.with_file_date(lines).where(F.col("biz_date").isNotNull())
-             .groupBy("store", "folder", "file_name", "biz_date").agg(F.max("written_at").alias("written_at")))
+    files = lines.groupBy("store", "folder", "file_name").agg(F.max("written_at").alias("written_at"))
+    files = daily_lines.with_file_date(files).where(F.col("biz_date").isNotNull())
     month = F.date_format("biz_date", "yyyy-MM")
     files = files.withColumn("month", month).cache()          # one row a file, unlike the lines
     months = sorted(r["month"] for r in files.select("month").distinct().collect())
@@ -76,8 +76,7 @@ def process_batch(lines: DataFrame, batch_id: int, target: str) -> None:
     chosen = first.select("store", "biz_date", F.col("_a.folder").alias("folder"),
                           F.col("_a.file_name").alias("file_name")).cache()
 
-    picked = daily_lines.with_file_date(lines).join(
-        bounded_broadcast(chosen.select("store", "folder", "file_name")), ["store", "folder", "file_name"], "left_semi")
+    picked = lines.join(bounded_broadcast(chosen), ["store", "folder", "file_name"])      # one row a file, with its date
     _write_batch(daily_lines.clean_and_keep_last(picked), f"{target}/facts", batch_id)
     # Totals come from the facts just committed, not from a second pass over the lines.
     facts = read_parts(spark, f"{target}/facts", [f"batch_id={batch_id}"], FACT_STATE)
